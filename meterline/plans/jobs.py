@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meterline.model import GREEN, YELLOW, Period
 from meterline.operators import diagnostics as diag
 from meterline.operators import marts, quality, reports
-from meterline.operators.cleaning import BATCH_KEY, batch_rows
+from meterline.operators.cleaning import BATCH_KEY, batch_rows, silver_history
 from meterline.operators.marts import Scope
 from meterline.operators.medians import (
     approx_global_medians,
@@ -304,3 +304,95 @@ REPORT_DATASETS = {
     "geo_data": geo_data,
     "revenue_sources_data": revenue_sources_data,
 }
+
+
+# -- stored loads ------------------------------------------------------------------
+# These jobs write into a fresh folder under the session's shared checkpoint
+# folder (``spark.checkpoint.dir``) and return what the stored tables hold.
+
+
+def _pipeline(spark: SparkSession, root: str, name: str):
+    from meterline.plans.pipeline import Pipeline
+    from meterline.session import new_work_dir
+
+    return Pipeline(spark, root, new_work_dir(spark, name))
+
+
+def _silver_month(spark: SparkSession, root: str, spec, period: Period) -> DataFrame:
+    pipe = _pipeline(spark, root, f"{spec.key}-silver-month")
+    pipe.load_silver(spec, period)
+    pipe.warehouse.write_full(quality.check_summary(pipe.silver(spec), spec.label), "silver_checks")
+    return pipe.silver(spec)
+
+
+def yellow_silver_month(spark: SparkSession, root: str, period: Period = RUN_PERIOD) -> DataFrame:
+    """Load one Yellow monthly file into an empty silver table, check it, and return the stored table."""
+    return _silver_month(spark, root, YELLOW, period)
+
+
+def green_silver_month(spark: SparkSession, root: str, period: Period = RUN_PERIOD) -> DataFrame:
+    """Load one Green monthly file into an empty silver table, check it, and return the stored table."""
+    return _silver_month(spark, root, GREEN, period)
+
+
+def upsert_silver_batch(spark: SparkSession, root: str, period: Period = RUN_PERIOD) -> DataFrame:
+    """Upsert one month's Yellow batch into a Yellow silver table holding every earlier month."""
+    pipe = _pipeline(spark, root, "yellow-upsert")
+    raw = pipe.data.raw(YELLOW).where(F.col("file_month") < F.lit(period.label))
+    pipe.warehouse.write_full(silver_history(raw, YELLOW), "yellow_silver")
+    pipe.load_silver(YELLOW, period)
+    return pipe.silver(YELLOW)
+
+
+def run_month(spark: SparkSession, root: str, period: Period = RUN_PERIOD) -> DataFrame:
+    """Run one month on top of silver holding every earlier month; return the check summary."""
+    pipe = _pipeline(spark, root, "run-month")
+    pipe.bootstrap(until=period)
+    return pipe.run_month(period)
+
+
+def backfill_all_months(spark: SparkSession, root: str) -> DataFrame:
+    """Build silver and marts from nothing, month by month, and report stored row counts."""
+    return _pipeline(spark, root, "backfill").backfill()
+
+
+def export_report_datasets(spark: SparkSession, root: str) -> DataFrame:
+    """Write the five report datasets, one folder each, and report rows and columns written."""
+    from meterline.plans.pipeline import export_report_datasets as export
+    from meterline.session import new_work_dir
+
+    datasets = {name: build(spark, root) for name, build in REPORT_DATASETS.items()}
+    return export(datasets, new_work_dir(spark, "report-export"))
+
+
+# A sample question for the ad-hoc SQL job: pickups per borough and service.
+SAMPLE_QUESTION = """
+SELECT g.borough, g.service_type, SUM(g.total_trips) AS total_trips
+FROM fct_geo_distribution AS g
+WHERE g.revenue_year >= :since_year
+GROUP BY g.borough, g.service_type
+ORDER BY total_trips DESC, g.borough, g.service_type
+"""
+
+
+def analysis_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Silver, seed and history marts under the names ad-hoc questions use."""
+    data = TripData(spark, root)
+    trips, h, zones = data.trips(), Scope.history(), data.zones()
+    return {
+        "stg_yellow_trips": data.silver(YELLOW),
+        "stg_green_trips": data.silver(GREEN),
+        "taxi_zone_lookup": zones,
+        "fct_daily_distribution": marts.daily_distribution(trips, h),
+        "fct_hourly_distribution": marts.hourly_distribution(trips, h),
+        "fct_monthly_revenue": marts.monthly_revenue(trips, h),
+        "fct_geo_distribution": marts.geo_distribution(trips, zones, h),
+        "fct_revenue_flow": marts.revenue_flow(trips, h),
+    }
+
+
+def adhoc_sql(spark: SparkSession, root: str, text: str = SAMPLE_QUESTION, args: dict | None = None) -> DataFrame:
+    """Run a user's SQL question over silver, the zone table and the marts."""
+    from meterline.plans.adhoc import adhoc_sql as run
+
+    return run(spark, text, analysis_tables(spark, root), args if args is not None else {"since_year": 2000})
