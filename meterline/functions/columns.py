@@ -163,9 +163,10 @@ def time_period(hour: Column | str) -> Column:
 
 
 def round2(c: Column | str) -> Column:
-    """Round a double to 2 places, half away from zero on the value as stored.
+    """Round a double to 2 places: scale by 100 in double, then round half away from zero.
 
-    Scaling first means 1.005 (stored as 1.00499...) rounds to 1.00.
+    1.005 is stored as 1.00499..., so it rounds to 1.00; 2.675 scales to exactly
+    267.5 and rounds to 2.68.
     """
     return F.round(_col(c).cast("double") * 100) / 100
 

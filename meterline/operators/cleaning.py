@@ -116,9 +116,11 @@ def impute(deduped: DataFrame, routes: DataFrame, overall: DataFrame, spec: Serv
         F.col("median_passengers").alias("_median_passengers"),
         F.col("median_distance").alias("_median_distance"),
     )
+    # Route medians grow with the routes the data holds, so their size is checked;
+    # the batch medians have one row per file month, a bound known in advance.
     joined = deduped.join(
         broadcast_if_small(routes), [BATCH_KEY, "pickup_location_id", "dropoff_location_id"], "left"
-    ).join(broadcast_if_small(overall), [BATCH_KEY], "left")
+    ).join(F.broadcast(overall), [BATCH_KEY], "left")
     return joined.select(
         *[c for c in deduped.columns],
         impute_passengers("passenger_count", F.col("_median_passengers")).alias("imputed_passenger_count"),

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,33 +38,68 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
+def _fs(spark: SparkSession, path: str):
+    """The Hadoop file system serving ``path`` (local disk, HDFS or an object store) and the path object."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def local_path(path: str) -> str:
-    return path[len("file:") :] if path.startswith("file:") else path
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder exists, through the Hadoop file system of the path."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (table metadata, progress markers), replacing it if present."""
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, hpath = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under a folder (empty if it does not exist)."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath)]
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run (a staging copy)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _fs(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
 
 
+_PINNED = threading.local()
+
+
+def _pins() -> list[DataFrame]:
+    if not hasattr(_PINNED, "frames"):
+        _PINNED.frames = []
+    return _PINNED.frames
+
+
+def release_pinned() -> None:
+    """Unpersist the small join sides this thread pinned with ``broadcast_if_small``."""
+    pins = _pins()
+    while pins:
+        pins.pop().unpersist()
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only after counting that it holds at most ``limit`` rows.
 
@@ -73,6 +108,7 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     plans a shuffle join (with AQE free to re-plan at run time).
     """
     df = df.persist()
+    _pins().append(df)
     if df.count() <= limit:
         return F.broadcast(df)
     return df

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import month_id, month_label
-from meterline.session import path_exists, remove_own_folder
+from meterline.session import list_names, path_exists, read_text, release_pinned, remove_own_folder, write_text
 
 PARTITION_COLUMN = "_month"
 
@@ -88,20 +88,18 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def _columns_path(self, name: str) -> str:
-        # Folders starting with '_' are skipped when Spark reads the table itself.
-        return f"{self.path(name)}/_columns"
+        # Files starting with '_' are skipped when Spark reads the table itself.
+        return f"{self.path(name)}/_columns.json"
 
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, self._columns_path(name))
 
     def columns(self, name: str) -> list[str]:
-        text = self.spark.read.text(self._columns_path(name)).collect()[0][0]
-        return json.loads(text)
+        """The table's column order: first-written columns, then columns appended by later loads."""
+        return json.loads(read_text(self.spark, self._columns_path(name)))
 
     def _save_columns(self, name: str, columns: Sequence[str]) -> None:
-        self.spark.createDataFrame([(json.dumps(list(columns)),)], "value string").coalesce(1).write.mode("overwrite").text(
-            self._columns_path(name)
-        )
+        write_text(self.spark, self._columns_path(name), json.dumps(list(columns)))
 
     def _spec(self, name: str) -> TableSpec:
         return TABLES.get(name) or TableSpec(name, (), "none")
@@ -138,10 +136,10 @@ class Warehouse:
         staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
         try:
             batch.withColumn(PARTITION_COLUMN, spec.month_of()).write.partitionBy(PARTITION_COLUMN).parquet(f"{staging}/batch")
-            staged = self.spark.read.parquet(f"{staging}/batch")
-            months = [r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect()]
+            months = _partition_values(list_names(self.spark, f"{staging}/batch"))
             if not months:
                 return
+            staged = self.spark.read.parquet(f"{staging}/batch")
             stored = self.spark.read.option("mergeSchema", "true").parquet(self.path(name)).where(_month_filter(months))
             stored = _with_columns(stored, new_cols + [PARTITION_COLUMN], staged)
             batch_keys = staged.select(*keys).distinct()
@@ -159,24 +157,36 @@ class Warehouse:
             self._save_columns(name, new_cols)
         finally:
             remove_own_folder(self.spark, staging)
+            release_pinned()
 
     # -- progress log -------------------------------------------------------
 
     def record_progress(self, month: str, step: str) -> None:
-        """Append one completed (month, step) to the table root's progress log."""
-        self.spark.createDataFrame([(month, step)], "month string, step string").coalesce(1).write.mode("append").parquet(
-            self.path("_progress")
-        )
+        """Mark one (month, step) complete in the root's progress log (one small marker file)."""
+        write_text(self.spark, f"{self.path('_progress')}/{month}__{step}", "")
 
     def completed(self) -> set[tuple[str, str]]:
-        if not path_exists(self.spark, self.path("_progress")):
-            return set()
-        return {(r[0], r[1]) for r in self.spark.read.parquet(self.path("_progress")).collect()}
+        """Every (month, step) marked complete so far."""
+        return {tuple(n.split("__", 1)) for n in list_names(self.spark, self.path("_progress")) if "__" in n}
 
     def row_count(self, name: str) -> int:
         return self.spark.read.parquet(self.path(name)).count()
 
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _partition_values(names: Sequence[str]) -> list[str | None]:
+    """Month values of the ``_month=...`` folders Spark wrote (NULL for the default partition)."""
+    prefix = f"{PARTITION_COLUMN}="
+    out: list[str | None] = []
+    for n in names:
+        if n.startswith(prefix):
+            v = n[len(prefix) :]
+            out.append(None if v == _NULL_PARTITION else v)
+    return out
+
+
 def _month_filter(months: Sequence[str | None]) -> Column:
     values = [m for m in months if m is not None]
     cond = F.col(PARTITION_COLUMN).isin(values) if values else F.lit(False)
