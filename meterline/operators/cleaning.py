@@ -31,8 +31,8 @@ from meterline.functions.columns import (
     surrogate_key,
 )
 from meterline.model import Period, ServiceSpec, in_month
-from meterline.operators.medians import global_medians, route_median_distance
-from meterline.session import broadcast_if_small
+from meterline.operators.medians import global_medians_from_counts, route_medians_from_counts, value_counts
+from meterline.session import broadcast_if_small, pin
 
 BATCH_KEY = "file_month"
 
@@ -131,8 +131,9 @@ def impute(deduped: DataFrame, routes: DataFrame, overall: DataFrame, spec: Serv
 def build_silver(admitted: DataFrame, spec: ServiceSpec, keep_batch_key: bool = False) -> DataFrame:
     """Standardize, take medians over the whole batch, deduplicate and impute."""
     std = standardize(admitted, spec)
-    routes = route_median_distance(std, [BATCH_KEY])
-    overall = global_medians(std, [BATCH_KEY])
+    counts = pin(value_counts(std, [BATCH_KEY]))
+    routes = route_medians_from_counts(counts, [BATCH_KEY])
+    overall = global_medians_from_counts(counts, [BATCH_KEY])
     silver = impute(dedupe_trips(std, spec), routes, overall, spec)
     cols = list(spec.silver_columns) + ([BATCH_KEY] if keep_batch_key else [])
     return silver.select(*cols)

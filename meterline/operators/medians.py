@@ -32,6 +32,66 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
 
 
+# Kinds of rows in ``value_counts``.
+_ROWS, _PASSENGERS, _DISTANCE = 0, 1, 2
+
+
+def value_counts(std: DataFrame, batch_keys: Sequence[str]) -> DataFrame:
+    """One pass over a batch: how many rows carry each positive value, per batch.
+
+    Rows of kind 2 count positive distances (thousandths) per directed route,
+    kind 1 positive passenger counts per batch, kind 0 all rows per batch. The
+    map-side partial aggregate shrinks every batch and route to its distinct
+    values before the shuffle; both median frames are derived from this one
+    result.
+    """
+    pc, dist = F.col("passenger_count"), F.col("trip_distance")
+    none = F.lit(None).cast("int")
+
+    def entry(kind: int, pu, do, value):
+        return F.struct(F.lit(kind).alias("_kind"), pu.alias("_pu"), do.alias("_do"), value.cast("long").alias("_value"))
+
+    stacked = std.select(
+        *batch_keys,
+        F.inline(
+            F.array(
+                entry(_ROWS, none, none, F.lit(None)),
+                entry(_PASSENGERS, none, none, F.when(pc > 0, pc)),
+                entry(_DISTANCE, F.col("pickup_location_id"), F.col("dropoff_location_id"), F.when(dist > 0, thousandths(dist))),
+            )
+        ),
+    ).where((F.col("_kind") == _ROWS) | F.col("_value").isNotNull())
+    return stacked.groupBy(*batch_keys, "_kind", "_pu", "_do", "_value").agg(F.count(F.lit(1)).alias("_freq"))
+
+
+def route_medians_from_counts(counts: DataFrame, batch_keys: Sequence[str]) -> DataFrame:
+    """Exact route medians (decimal(18,3), truncated) and positive counts from ``value_counts``."""
+    d = counts.where((F.col("_kind") == _DISTANCE) & F.col("_pu").isNotNull() & F.col("_do").isNotNull())
+    med = d.groupBy(*batch_keys, F.col("_pu").alias("pickup_location_id"), F.col("_do").alias("dropoff_location_id")).agg(
+        F.percentile(F.col("_value"), F.lit(0.5), F.col("_freq")).alias("_median"),
+        F.sum("_freq").alias("positive_trips"),
+    )
+    return med.select(
+        *batch_keys, *ROUTE_KEYS, milli_to_distance(F.floor("_median")).alias("median_distance"), "positive_trips"
+    )
+
+
+def global_medians_from_counts(counts: DataFrame, batch_keys: Sequence[str]) -> DataFrame:
+    """Batch medians of positive passengers (double) and distances (decimal(18,3)), and batch rows."""
+    kind = F.col("_kind")
+    agg = counts.groupBy(*batch_keys).agg(
+        F.sum(F.when(kind == _ROWS, F.col("_freq"))).alias("batch_rows"),
+        F.percentile(F.when(kind == _PASSENGERS, F.col("_value")), F.lit(0.5), F.col("_freq")).alias("_pax"),
+        F.percentile(F.when(kind == _DISTANCE, F.col("_value")), F.lit(0.5), F.col("_freq")).alias("_dist"),
+    )
+    return agg.select(
+        *batch_keys,
+        F.col("_pax").cast("double").alias("median_passengers"),
+        milli_to_distance(F.floor("_dist")).alias("median_distance"),
+        "batch_rows",
+    )
+
+
 def route_median_distance(std: DataFrame, batch_keys: Sequence[str]) -> DataFrame:
     """Exact median of positive distances per batch and directed route with both ids known.
 
@@ -57,20 +117,7 @@ def global_medians(std: DataFrame, batch_keys: Sequence[str]) -> DataFrame:
     ``median_distance`` decimal(18,3), ``batch_rows``. Medians are NULL when no
     value is positive.
     """
-    rows = std.groupBy(*batch_keys).agg(F.count(F.lit(1)).alias("batch_rows"))
-    pax = exact_median(
-        std.where(F.col("passenger_count") > 0).select(*batch_keys, F.col("passenger_count").cast("long").alias("_pax")),
-        batch_keys,
-        "_pax",
-    ).select(*batch_keys, F.col("_median").cast("double").alias("median_passengers"))
-    dist = exact_median(
-        std.where(F.col("trip_distance") > 0).select(*batch_keys, thousandths("trip_distance").alias("_milli")),
-        batch_keys,
-        "_milli",
-    ).select(*batch_keys, milli_to_distance(F.floor("_median")).alias("median_distance"))
-    return rows.join(pax, list(batch_keys), "left").join(dist, list(batch_keys), "left").select(
-        *batch_keys, "median_passengers", "median_distance", "batch_rows"
-    )
+    return global_medians_from_counts(value_counts(std, batch_keys), batch_keys)
 
 
 def approx_route_median_distance(std: DataFrame, batch_keys: Sequence[str], accuracy: int = APPROX_ACCURACY) -> DataFrame:

@@ -100,6 +100,13 @@ def release_pinned() -> None:
         pins.pop().unpersist()
 
 
+def pin(df: DataFrame) -> DataFrame:
+    """Persist an intermediate result several joins share, until ``release_pinned``."""
+    df = df.persist()
+    _pins().append(df)
+    return df
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only after counting that it holds at most ``limit`` rows.
 
