@@ -2,8 +2,8 @@
 
 Exact medians count rows per (group, value) first. That count is an ordinary
 hash aggregate with a map-side combine, so a hot group (one airport route, one
-huge month) shrinks to its distinct values before the shuffle; the weighted
-``percentile`` then runs over those few rows. Distances are held as whole
+huge month) shrinks to its distinct values before the shuffle; cumulative
+counts over those few rows then locate the middle ranks. Distances are held as whole
 thousandths so the middle of an even count is exact and can be truncated to
 three places.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import milli_to_distance, thousandths
@@ -23,13 +23,39 @@ ROUTE_KEYS = ("pickup_location_id", "dropoff_location_id")
 APPROX_ACCURACY = 1000
 
 
+def weighted_median(counts: DataFrame, keys: Sequence[str], value: str, freq: str) -> DataFrame:
+    """Exact median per group from (value, frequency) rows: the mean of the two middle ranks.
+
+    Values are ordered within each group and counted cumulatively; the rows
+    holding ranks ``(n + 1) div 2`` and ``n div 2 + 1`` give the median. Every
+    step is a built-in window or aggregate over one partitioning, so a group
+    with many distinct values sorts and spills like any other.
+    Columns: keys, ``_median`` (double) and ``_count``.
+    """
+    counts = counts.where(F.col(value).isNotNull())
+    by_group = Window.partitionBy(*keys)
+    upto = by_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.select(
+        *keys,
+        F.col(value),
+        F.sum(freq).over(upto).alias("_upto"),
+        F.col(freq).alias("_freq"),
+        F.sum(freq).over(by_group).alias("_n"),
+    )
+    lo = F.floor((F.col("_n") + 1) / 2)
+    hi = F.floor(F.col("_n") / 2) + 1
+    before = F.col("_upto") - F.col("_freq")
+    return ranked.groupBy(*keys).agg(
+        F.max(F.when((before < lo) & (lo <= F.col("_upto")), F.col(value))).alias("_lo"),
+        F.max(F.when((before < hi) & (hi <= F.col("_upto")), F.col(value))).alias("_hi"),
+        F.max("_n").alias("_count"),
+    ).select(*keys, ((F.col("_lo") + F.col("_hi")) / F.lit(2.0)).alias("_median"), "_count")
+
+
 def exact_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group of ``keys``: ``_median`` (double; mean of the middle two) and ``_count`` of non-NULL values."""
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_freq"))
-    return counts.groupBy(*keys).agg(
-        F.percentile(F.col(value), F.lit(0.5), F.col("_freq")).alias("_median"),
-        F.sum("_freq").alias("_count"),
-    )
+    return weighted_median(counts, keys, value, "_freq")
 
 
 # Kinds of rows in ``value_counts``.
@@ -66,25 +92,29 @@ def value_counts(std: DataFrame, batch_keys: Sequence[str]) -> DataFrame:
 
 def route_medians_from_counts(counts: DataFrame, batch_keys: Sequence[str]) -> DataFrame:
     """Exact route medians (decimal(18,3), truncated) and positive counts from ``value_counts``."""
-    d = counts.where((F.col("_kind") == _DISTANCE) & F.col("_pu").isNotNull() & F.col("_do").isNotNull())
-    med = d.groupBy(*batch_keys, F.col("_pu").alias("pickup_location_id"), F.col("_do").alias("dropoff_location_id")).agg(
-        F.percentile(F.col("_value"), F.lit(0.5), F.col("_freq")).alias("_median"),
-        F.sum("_freq").alias("positive_trips"),
+    d = counts.where((F.col("_kind") == _DISTANCE) & F.col("_pu").isNotNull() & F.col("_do").isNotNull()).select(
+        *batch_keys, F.col("_pu").alias("pickup_location_id"), F.col("_do").alias("dropoff_location_id"), "_value", "_freq"
     )
+    med = weighted_median(d, [*batch_keys, *ROUTE_KEYS], "_value", "_freq")
     return med.select(
-        *batch_keys, *ROUTE_KEYS, milli_to_distance(F.floor("_median")).alias("median_distance"), "positive_trips"
+        *batch_keys,
+        *ROUTE_KEYS,
+        milli_to_distance(F.floor("_median")).alias("median_distance"),
+        F.col("_count").alias("positive_trips"),
     )
 
 
 def global_medians_from_counts(counts: DataFrame, batch_keys: Sequence[str]) -> DataFrame:
     """Batch medians of positive passengers (double) and distances (decimal(18,3)), and batch rows."""
     kind = F.col("_kind")
-    agg = counts.groupBy(*batch_keys).agg(
-        F.sum(F.when(kind == _ROWS, F.col("_freq"))).alias("batch_rows"),
-        F.percentile(F.when(kind == _PASSENGERS, F.col("_value")), F.lit(0.5), F.col("_freq")).alias("_pax"),
-        F.percentile(F.when(kind == _DISTANCE, F.col("_value")), F.lit(0.5), F.col("_freq")).alias("_dist"),
+    rows = counts.where(kind == _ROWS).groupBy(*batch_keys).agg(F.sum("_freq").alias("batch_rows"))
+    values = counts.where(kind != _ROWS).groupBy(*batch_keys, "_kind", "_value").agg(F.sum("_freq").alias("_freq"))
+    med = weighted_median(values, [*batch_keys, "_kind"], "_value", "_freq")
+    agg = med.groupBy(*batch_keys).agg(
+        F.max(F.when(kind == _PASSENGERS, F.col("_median"))).alias("_pax"),
+        F.max(F.when(kind == _DISTANCE, F.col("_median"))).alias("_dist"),
     )
-    return agg.select(
+    return rows.join(agg, list(batch_keys), "left").select(
         *batch_keys,
         F.col("_pax").cast("double").alias("median_passengers"),
         milli_to_distance(F.floor("_dist")).alias("median_distance"),

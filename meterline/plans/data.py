@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from meterline.model import GREEN, SERVICES, YELLOW, ServiceSpec
 from meterline.operators import marts
 from meterline.operators.cleaning import silver_history
-from meterline.session import path_exists
+from meterline.session import checkpoint_root, path_exists, path_version, release_pinned
 from meterline.sources.trips import load_zone_lookup, project_zones, read_raw_trips
 
+# Silver tables already built in this application, by (application, raw path, raw version, service).
+_SILVER: dict[tuple, DataFrame] = {}
+
 
 class TripData:
     """The raw trip tables and zone dimension under one root folder."""
@@ -26,7 +29,6 @@ class TripData:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._silver: dict[str, DataFrame] = {}
 
     def table_path(self, name: str) -> str:
         single = f"{self.root}/{name}.parquet"
@@ -44,10 +46,20 @@ class TripData:
         return project_zones(self.zones_raw())
 
     def silver(self, spec: ServiceSpec) -> DataFrame:
-        """The service's silver table after every monthly file is loaded in order."""
-        if spec.key not in self._silver:
-            self._silver[spec.key] = silver_history(self.raw(spec), spec)
-        return self._silver[spec.key]
+        """The service's silver table after every monthly file is loaded in order.
+
+        It is built once per application and version of the raw files, then
+        checkpointed into the shared checkpoint folder: later jobs read the
+        written rows instead of recomputing them, and the lineage is cut so a
+        lost executor never forces the deduplication to run again.
+        """
+        path = self.table_path(spec.table)
+        key = (self.spark.sparkContext.applicationId, path, path_version(self.spark, path), spec.key)
+        if key not in _SILVER:
+            checkpoint_root(self.spark)
+            _SILVER[key] = silver_history(self.raw(spec), spec).checkpoint(eager=True)
+            release_pinned()
+        return _SILVER[key]
 
     def trips(self) -> DataFrame:
         """Silver trips of both services, tagged with ``service_type``."""

@@ -50,6 +50,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def path_version(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """(modification time, bytes, files) of a file or folder, to tell when its content changed."""
+    fs, hpath = _fs(spark, path)
+    summary = fs.getContentSummary(hpath)
+    return int(fs.getFileStatus(hpath).getModificationTime()), int(summary.getLength()), int(summary.getFileCount())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (table metadata, progress markers), replacing it if present."""
     fs, hpath = _fs(spark, path)
