@@ -71,10 +71,18 @@ def month_bounds(month_label: Column) -> tuple[Column, Column]:
     return start, end
 
 
+def month_number(month_label: Column) -> Column:
+    """``YYYY-MM`` as a count of months (year * 12 + month), cheap to compare per row."""
+    return F.substring(month_label, 1, 4).cast("int") * 12 + F.substring(month_label, 6, 2).cast("int")
+
+
 def in_month(ts: Column, month_label: Column) -> Column:
-    """True when ``ts`` lies in the month named by ``month_label`` (NULL-safe: NULL is False)."""
-    start, end = month_bounds(month_label)
-    return F.coalesce((ts >= start) & (ts < end), F.lit(False))
+    """True when ``ts`` lies in the month named by ``month_label`` (NULL-safe: NULL is False).
+
+    Same as the half-open range [first of month, first of next month), compared
+    as month numbers so no date text is parsed per row.
+    """
+    return F.coalesce(F.year(ts) * 12 + F.month(ts) == month_number(month_label), F.lit(False))
 
 
 # Raw money columns, in the order the trip files deliver them.

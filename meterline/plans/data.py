@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from meterline.model import GREEN, SERVICES, YELLOW, ServiceSpec
 from meterline.operators import marts
 from meterline.operators.cleaning import silver_history
-from meterline.session import checkpoint_root, path_exists, path_version, release_pinned
+from meterline.session import new_work_dir, path_exists, path_version, release_pinned
 from meterline.sources.trips import load_zone_lookup, project_zones, read_raw_trips
 
 # Silver tables already built in this application, by (application, raw path, raw version, service).
@@ -48,17 +48,18 @@ class TripData:
     def silver(self, spec: ServiceSpec) -> DataFrame:
         """The service's silver table after every monthly file is loaded in order.
 
-        It is built once per application and version of the raw files, then
-        checkpointed into the shared checkpoint folder: later jobs read the
-        written rows instead of recomputing them, and the lineage is cut so a
-        lost executor never forces the deduplication to run again.
+        It is built once per application and version of the raw files and
+        written as Parquet under the shared checkpoint folder: later jobs read
+        only the columns they need instead of recomputing it, and the lineage
+        is cut so a lost executor never forces the deduplication to run again.
         """
         path = self.table_path(spec.table)
         key = (self.spark.sparkContext.applicationId, path, path_version(self.spark, path), spec.key)
         if key not in _SILVER:
-            checkpoint_root(self.spark)
-            _SILVER[key] = silver_history(self.raw(spec), spec).checkpoint(eager=True)
+            target = new_work_dir(self.spark, f"{spec.key}-silver")
+            silver_history(self.raw(spec), spec).write.parquet(target)
             release_pinned()
+            _SILVER[key] = self.spark.read.parquet(target)
         return _SILVER[key]
 
     def trips(self) -> DataFrame:
