@@ -64,13 +64,6 @@ class Period:
         return (ts >= self.start()) & (ts < self.end())
 
 
-def month_bounds(month_label: Column) -> tuple[Column, Column]:
-    """Zoneless [start, end) of a ``YYYY-MM`` label held in a column."""
-    start = F.to_date(F.concat(month_label, F.lit("-01"))).cast("timestamp_ntz")
-    end = F.add_months(F.to_date(F.concat(month_label, F.lit("-01"))), 1).cast("timestamp_ntz")
-    return start, end
-
-
 def month_number(month_label: Column) -> Column:
     """``YYYY-MM`` as a count of months (year * 12 + month), cheap to compare per row."""
     return F.substring(month_label, 1, 4).cast("int") * 12 + F.substring(month_label, 6, 2).cast("int")
@@ -157,10 +150,6 @@ ZONE_SCHEMA = T.StructType(
 
 DISTANCE_TYPE = T.DecimalType(18, 3)
 
-# The five raw columns that identify a trip, in key order.
-IDENTITY_COLUMNS = ("VendorID", "pickup", "dropoff", "PULocationID", "DOLocationID")
-
-
 @dataclass(frozen=True)
 class ServiceSpec:
     """How one taxi service's raw file maps onto its silver table."""

@@ -114,7 +114,8 @@ def silver_ctes(spec: ServiceSpec, prefix: str, batch_filter: str = "TRUE") -> s
 {p}_silver AS (
     SELECT d.trip_id, {plain},
            coalesce(CAST(nullif(d.passenger_count, 0) AS DOUBLE), g.med_pax) AS imputed_passenger_count,
-           CAST(coalesce(nullif(d.trip_distance, 0), r.route_median, g.med_dist, 0) AS DECIMAL(18,3)) AS imputed_trip_distance
+           CAST(coalesce(nullif(d.trip_distance, 0), r.route_median, g.med_dist, 0) AS DECIMAL(18,3)) AS imputed_trip_distance,
+           d.file_month
     FROM {p}_dedup d
     LEFT JOIN {p}_route r
       ON d.file_month = r.file_month AND d.pickup_location_id = r.pickup_location_id
