@@ -29,6 +29,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterline.functions.columns import month_id, month_label
 from meterline.session import list_names, path_exists, read_text, release_pinned, remove_own_folder, write_text
@@ -94,12 +95,20 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, self._columns_path(name))
 
+    def schema(self, name: str) -> T.StructType:
+        """The table's schema: first-written columns, then columns appended by later loads."""
+        return T.StructType.fromJson(json.loads(read_text(self.spark, self._columns_path(name))))
+
     def columns(self, name: str) -> list[str]:
-        """The table's column order: first-written columns, then columns appended by later loads."""
-        return json.loads(read_text(self.spark, self._columns_path(name)))
+        return self.schema(name).fieldNames()
+
+    def _save_schema(self, name: str, schema: T.StructType) -> None:
+        write_text(self.spark, self._columns_path(name), schema.json())
 
-    def _save_columns(self, name: str, columns: Sequence[str]) -> None:
-        write_text(self.spark, self._columns_path(name), json.dumps(list(columns)))
+    def _scan(self, name: str, schema: T.StructType) -> DataFrame:
+        """Read the table's files with its recorded schema (no footer merging; older files read new columns as NULL)."""
+        with_month = T.StructType([*schema.fields, T.StructField(PARTITION_COLUMN, T.StringType())])
+        return self.spark.read.schema(with_month).parquet(self.path(name))
 
     def _spec(self, name: str) -> TableSpec:
         return TABLES.get(name) or TableSpec(name, (), "none")
@@ -108,21 +117,21 @@ class Warehouse:
 
     def read_table(self, name: str, months: Sequence[str | None] | None = None) -> DataFrame:
         """A stored table in its column order; ``months`` limits the read to those partitions."""
-        df = self.spark.read.option("mergeSchema", "true").parquet(self.path(name))
+        schema = self.schema(name)
+        df = self._scan(name, schema)
         if months is not None:
             df = df.where(_month_filter(months))
-        return df.select(*self.columns(name))
+        return df.select(*schema.fieldNames())
 
     # -- writes -------------------------------------------------------------
 
     def write_full(self, df: DataFrame, name: str) -> None:
         """Create or replace the whole table (first build or full refresh)."""
         spec = self._spec(name)
-        cols = list(df.columns)
         df.withColumn(PARTITION_COLUMN, spec.month_of()).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(
             self.path(name)
         )
-        self._save_columns(name, cols)
+        self._save_schema(name, df.schema)
 
     def replace_by_key(self, batch: DataFrame, name: str, keys: Sequence[str] | None = None) -> None:
         """Delete stored rows whose key is in ``batch``, then insert the batch (see module notes)."""
@@ -131,8 +140,11 @@ class Warehouse:
         if not self.exists(name):
             self.write_full(batch, name)
             return
-        old_cols = self.columns(name)
-        new_cols = old_cols + [c for c in batch.columns if c not in old_cols]
+        old_schema = self.schema(name)
+        old_cols = old_schema.fieldNames()
+        added = [f for f in batch.schema.fields if f.name not in old_cols]
+        new_schema = T.StructType([*old_schema.fields, *added])
+        new_cols = new_schema.fieldNames()
         staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
         try:
             batch.withColumn(PARTITION_COLUMN, spec.month_of()).write.partitionBy(PARTITION_COLUMN).parquet(f"{staging}/batch")
@@ -140,7 +152,7 @@ class Warehouse:
             if not months:
                 return
             staged = self.spark.read.parquet(f"{staging}/batch")
-            stored = self.spark.read.option("mergeSchema", "true").parquet(self.path(name)).where(_month_filter(months))
+            stored = self._scan(name, old_schema).where(_month_filter(months))
             stored = _with_columns(stored, new_cols + [PARTITION_COLUMN], staged)
             batch_keys = staged.select(*keys).distinct()
             cond = reduce(lambda a, b: a & b, [stored[k].eqNullSafe(batch_keys[k]) for k in keys])
@@ -154,7 +166,7 @@ class Warehouse:
                 .partitionBy(PARTITION_COLUMN)
                 .parquet(self.path(name))
             )
-            self._save_columns(name, new_cols)
+            self._save_schema(name, new_schema)
         finally:
             remove_own_folder(self.spark, staging)
             release_pinned()
@@ -170,7 +182,7 @@ class Warehouse:
         return {tuple(n.split("__", 1)) for n in list_names(self.spark, self.path("_progress")) if "__" in n}
 
     def row_count(self, name: str) -> int:
-        return self.spark.read.parquet(self.path(name)).count()
+        return self.read_table(name).count()
 
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
