@@ -62,7 +62,7 @@ def test_pickup_day_stays_zoneless(spark):
 def test_month_id_and_id_text(spark):
     got = _one(spark, C.month_id("y", "m"), [(2025, 3), (2024, 12), (None, 1)], "y bigint, m bigint")
     assert got == ["2025-03", "2024-12", None]
-    assert _one(spark, C.id_text("x"), [(7.0,), (265,)], "x double") == ["7", "265"]
+    assert _one(spark, C.id_text("x"), [(7.0,), (265.0,)], "x double") == ["7", "265"]
 
 
 def test_impute_only_zero_and_null(spark):

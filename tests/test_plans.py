@@ -35,7 +35,9 @@ def test_monthly_scan_pushes_filters_and_prunes_columns(spark, data_dir):
 def test_period_marts_push_the_pickup_range(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     plan = _plan(jobs.monthly_revenue_mart(spark, root))
-    assert "BroadcastHashJoin" in plan
+    assert "GreaterThanOrEqual(pickup_datetime,2025-11-01T00:00)" in plan
+    assert "LessThan(pickup_datetime,2025-12-01T00:00)" in plan
+    assert "GreaterThan(fare_amount,0.0)" in plan
     for python_node in ("BatchEvalPython", "ArrowEvalPython"):
         assert python_node not in plan
 
