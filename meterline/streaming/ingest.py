@@ -15,10 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.columns import month_label, pickup_day
+from meterline.functions.columns import pickup_day
 from meterline.model import ServiceSpec
 from meterline.operators import marts
-from meterline.operators.cleaning import silver_history
+from meterline.operators.cleaning import admitted_rows, silver_history
 from meterline.operators.marts import Scope
 from meterline.sources.warehouse import Warehouse, silver_table
 
@@ -26,19 +26,20 @@ DAILY_MART = "fct_daily_distribution"
 
 
 def _apply_batch(warehouse: Warehouse, spec: ServiceSpec, batch: DataFrame, keep_daily: bool) -> None:
-    silver = silver_history(batch, spec)
     table = silver_table(spec.key)
-    warehouse.replace_by_key(silver, table)
-    if not keep_daily:
+    touched: list = []
+    if keep_daily:
+        # A trip's pickup is part of its key, so the days a batch can change are the
+        # pickup days of its own admitted rows (a short list: days of about one month).
+        days = admitted_rows(batch, spec).where(F.col(spec.pickup_col).isNotNull())
+        touched = [r[0] for r in days.select(pickup_day(spec.pickup_col)).distinct().collect()]
+    warehouse.replace_by_key(silver_history(batch, spec), table)
+    if not touched:
         return
-    stored = warehouse.read_table(table)
-    days = stored.join(silver.select("trip_id"), "trip_id", "left_semi").where(F.col("pickup_datetime").isNotNull())
-    touched = days.select(pickup_day("pickup_datetime").alias("pickup_day")).distinct()
-    months = [r[0] for r in days.select(month_label("pickup_datetime")).distinct().collect()]
+    months = sorted({d.strftime("%Y-%m") for d in touched})
     trips = marts.tag_service(warehouse.read_table(table, months), spec.label)
-    counts = marts.daily_distribution(trips, Scope.history()).join(touched, "pickup_day", "left_semi")
-    counts = counts.select("service_type", "pickup_day", "total_trips")
-    warehouse.replace_by_key(counts, DAILY_MART)
+    counts = marts.daily_distribution(trips, Scope.history()).where(F.col("pickup_day").isin(touched))
+    warehouse.replace_by_key(counts.select("service_type", "pickup_day", "total_trips"), DAILY_MART)
 
 
 def ingest_trip_stream(
