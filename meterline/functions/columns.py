@@ -108,6 +108,17 @@ def distance_as_decimal(c: Column | str) -> Column:
     return _col(c).cast(DISTANCE_TYPE)
 
 
+def cast_measures(passengers: Column | str, distance: Column | str) -> tuple[Column, Column]:
+    """Passengers as int and distance as decimal(18,3)."""
+    return passengers_as_int(passengers), distance_as_decimal(distance)
+
+
+def positive_values(c: Column | str) -> Column:
+    """The value where it is above 0, else NULL (median inputs)."""
+    c = _col(c)
+    return F.when(c > 0, c)
+
+
 def impute_passengers(c: Column | str, median: Column) -> Column:
     """0 or NULL passengers become the batch median (which may itself be NULL), as double."""
     c = _col(c)

@@ -99,30 +99,33 @@ def dedupe_trips(std: DataFrame, spec: ServiceSpec) -> DataFrame:
     return std.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def impute(deduped: DataFrame, routes: DataFrame, overall: DataFrame, spec: ServiceSpec) -> DataFrame:
-    """Attach batch medians and add the two imputed columns.
+def attach_route_median(trips: DataFrame, routes: DataFrame) -> DataFrame:
+    """Left join each trip to its batch's median for the directed route; NULL ids never match.
 
-    Routes are directed and NULL zone ids never match a route. The median
-    frames are joined by broadcast after a row-count check.
+    Route medians grow with the routes the data holds, so the side is
+    broadcast only after a row-count check.
     """
     routes = routes.select(
-        BATCH_KEY,
-        "pickup_location_id",
-        "dropoff_location_id",
-        F.col("median_distance").alias("_route_median"),
+        BATCH_KEY, "pickup_location_id", "dropoff_location_id", F.col("median_distance").alias("_route_median")
     )
+    return trips.join(broadcast_if_small(routes), [BATCH_KEY, "pickup_location_id", "dropoff_location_id"], "left")
+
+
+def attach_global_medians(trips: DataFrame, overall: DataFrame) -> DataFrame:
+    """Attach the batch's overall medians; one row per file month, a bound known in advance."""
     overall = overall.select(
         BATCH_KEY,
         F.col("median_passengers").alias("_median_passengers"),
         F.col("median_distance").alias("_median_distance"),
     )
-    # Route medians grow with the routes the data holds, so their size is checked;
-    # the batch medians have one row per file month, a bound known in advance.
-    joined = deduped.join(
-        broadcast_if_small(routes), [BATCH_KEY, "pickup_location_id", "dropoff_location_id"], "left"
-    ).join(F.broadcast(overall), [BATCH_KEY], "left")
+    return trips.join(F.broadcast(overall), [BATCH_KEY], "left")
+
+
+def impute(deduped: DataFrame, routes: DataFrame, overall: DataFrame, spec: ServiceSpec) -> DataFrame:
+    """Attach batch medians and add the two imputed columns."""
+    joined = attach_global_medians(attach_route_median(deduped, routes), overall)
     return joined.select(
-        *[c for c in deduped.columns],
+        *deduped.columns,
         impute_passengers("passenger_count", F.col("_median_passengers")).alias("imputed_passenger_count"),
         impute_distance("trip_distance", F.col("_route_median"), F.col("_median_distance")).alias("imputed_trip_distance"),
     )

@@ -117,7 +117,6 @@ def hourly_distribution(trips: DataFrame, scope: Scope) -> DataFrame:
             exact_distance_avg("trip_distance").alias("_avg_distance"),
         )
     )
-    month_window = Window.partitionBy("service_type", "pickup_year", "pickup_month")
     return agg.select(
         "service_type",
         "pickup_year",
@@ -130,12 +129,16 @@ def hourly_distribution(trips: DataFrame, scope: Scope) -> DataFrame:
         round2("_avg_tip").alias("avg_tip"),
         round2("_avg_distance").alias("avg_distance_miles"),
         time_period("pickup_hour").alias("time_period"),
-        round2(F.lit(100.0) * F.col("total_trips") / F.sum("total_trips").over(month_window)).alias(
-            "pct_of_monthly_service_volume"
-        ),
+        share_of_month("total_trips").alias("pct_of_monthly_service_volume"),
     )
 
 
+def share_of_month(trips: str) -> Column:
+    """Percentage of the service's trips in that year and month, to 2 places (whole-partition frame)."""
+    month_window = Window.partitionBy("service_type", "pickup_year", "pickup_month")
+    return round2(F.lit(100.0) * F.col(trips) / F.sum(trips).over(month_window))
+
+
 def paid_trips(trips: DataFrame) -> DataFrame:
     """Trips with a positive fare (fares are already absolute, so zero and NULL go)."""
     return trips.where(F.col("fare_amount") > 0)
@@ -176,14 +179,21 @@ def pickup_zone_counts(trips: DataFrame, scope: Scope) -> DataFrame:
     )
 
 
+def join_zones(counts: DataFrame, zones: DataFrame) -> DataFrame:
+    """Inner join of zone counts to zone names: unknown ids and zones without trips drop out.
+
+    The dimension is broadcast after a size check.
+    """
+    return counts.join(broadcast_if_small(zones.select("location_id", "borough", "zone")), "location_id", "inner")
+
+
 def geo_distribution(trips: DataFrame, zones: DataFrame, scope: Scope) -> DataFrame:
     """Pickups per named zone, service and period; ids missing from the zone table drop out.
 
     ``zones`` has the mart column names (``project_zones``); it is a small
     dimension, broadcast after a size check.
     """
-    counts = pickup_zone_counts(trips, scope)
-    named = counts.join(broadcast_if_small(zones.select("location_id", "borough", "zone")), "location_id", "inner")
+    named = join_zones(pickup_zone_counts(trips, scope), zones)
     return named.select(
         "location_id",
         "borough",
@@ -216,7 +226,11 @@ def flow_totals(trips: DataFrame, scope: Scope, year: str = "revenue_year", mont
     )
 
 
-def _edges(totals: DataFrame, year: str, month: str, services: bool = True, fees: bool = True) -> DataFrame:
+def flow_edges(totals: DataFrame, year: str, month: str, services: bool = True, fees: bool = True) -> DataFrame:
+    """Unpivot per-period totals into edges: 'All Revenue' to each service, each fee to 'All Revenue'.
+
+    The stacked array keeps NULL sums as NULL-revenue edges.
+    """
     edges = []
     if services:
         edges += [(F.lit(ALL_REVENUE), f"_svc_{s.label}", F.lit(s.label)) for s in SERVICES]
@@ -235,7 +249,7 @@ def revenue_flow(trips: DataFrame, scope: Scope) -> DataFrame:
     it has none); fee edges sum each component over both services. Airport
     fees are no inflow, so the flow need not balance.
     """
-    edges = _edges(flow_totals(trips, scope), "revenue_year", "revenue_month")
+    edges = flow_edges(flow_totals(trips, scope), "revenue_year", "revenue_month")
     return edges.select(
         "source",
         F.col("revenue").cast("double").alias("revenue"),
@@ -248,7 +262,7 @@ def revenue_flow(trips: DataFrame, scope: Scope) -> DataFrame:
 def fee_totals(trips: DataFrame) -> DataFrame:
     """Sums of the eight fee components per pickup month over both services (NULL sums kept)."""
     totals = flow_totals(trips, Scope.history(), "pickup_year", "pickup_month")
-    edges = _edges(totals, "pickup_year", "pickup_month", services=False)
+    edges = flow_edges(totals, "pickup_year", "pickup_month", services=False)
     return edges.select(
         "pickup_year", "pickup_month", F.col("source").alias("component"), F.col("revenue").cast("double").alias("amount")
     )
@@ -257,7 +271,7 @@ def fee_totals(trips: DataFrame) -> DataFrame:
 def service_revenue(trips: DataFrame) -> DataFrame:
     """Unrounded revenue per service and pickup month, for every month either service has a trip."""
     totals = flow_totals(trips, Scope.history(), "pickup_year", "pickup_month")
-    edges = _edges(totals, "pickup_year", "pickup_month", fees=False)
+    edges = flow_edges(totals, "pickup_year", "pickup_month", fees=False)
     return edges.select(
         F.col("target").alias("service_type"), "pickup_year", "pickup_month", F.col("revenue").cast("double").alias("revenue")
     )

@@ -157,7 +157,7 @@ class Warehouse:
             batch_keys = staged.select(*keys).distinct()
             cond = reduce(lambda a, b: a & b, [stored[k].eqNullSafe(batch_keys[k]) for k in keys])
             kept = stored.join(batch_keys, cond, "left_anti")
-            merged = kept.unionByName(_with_columns(staged, new_cols + [PARTITION_COLUMN], stored), allowMissingColumns=True)
+            merged = append_new_columns(kept, _with_columns(staged, new_cols + [PARTITION_COLUMN], stored))
             merged.select(*new_cols, PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(f"{staging}/merged")
             (
                 self.spark.read.parquet(f"{staging}/merged")
@@ -171,6 +171,14 @@ class Warehouse:
             remove_own_folder(self.spark, staging)
             release_pinned()
 
+    def upsert_trips(self, batch: DataFrame, name: str) -> None:
+        """Replace stored silver rows whose ``trip_id`` is in the batch and add the rest."""
+        self.replace_by_key(batch, name, ["trip_id"])
+
+    def delete_insert(self, batch: DataFrame, name: str, keys: Sequence[str] | None = None) -> None:
+        """Replace a mart's rows by its composite key; stored keys the batch lacks survive."""
+        self.replace_by_key(batch, name, keys)
+
     # -- progress log -------------------------------------------------------
 
     def record_progress(self, month: str, step: str) -> None:
@@ -207,6 +215,14 @@ def _month_filter(months: Sequence[str | None]) -> Column:
     return cond
 
 
+def append_new_columns(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Stack ``new`` under ``old``: old columns first in their order, the batch's new columns appended.
+
+    Rows lacking a column read it as NULL; no column is dropped.
+    """
+    return old.unionByName(new, allowMissingColumns=True)
+
+
 def _with_columns(df: DataFrame, columns: Sequence[str], typed_like: DataFrame) -> DataFrame:
     """Add any of ``columns`` missing from ``df`` as typed NULLs (types taken from ``typed_like``)."""
     types = {f.name: f.dataType for f in typed_like.schema.fields}
