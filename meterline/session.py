@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Upper bound on rows for a join side that is broadcast; larger sides take a shuffle join.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -154,7 +154,7 @@ class Warehouse:
             staged = self.spark.read.parquet(f"{staging}/batch")
             stored = self._scan(name, old_schema).where(_month_filter(months))
             stored = _with_columns(stored, new_cols + [PARTITION_COLUMN], staged)
-            batch_keys = staged.select(*keys).distinct()
+            batch_keys = staged.select(*keys)
             cond = reduce(lambda a, b: a & b, [stored[k].eqNullSafe(batch_keys[k]) for k in keys])
             kept = stored.join(batch_keys, cond, "left_anti")
             merged = append_new_columns(kept, _with_columns(staged, new_cols + [PARTITION_COLUMN], stored))
