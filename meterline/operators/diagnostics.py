@@ -29,8 +29,18 @@ from meterline.model import ALL_REVENUE, ServiceSpec, in_month
 from meterline.operators.cleaning import BATCH_KEY, admitted_rows, batch_rows, first_per_batch
 
 
+def _identity(spec: ServiceSpec) -> list[str]:
+    """The five raw columns a trip's key hashes, in key order."""
+    return ["VendorID", spec.pickup_col, spec.dropoff_col, "PULocationID", "DOLocationID"]
+
+
 def _trip_id(spec: ServiceSpec):
-    return surrogate_key("VendorID", spec.pickup_col, spec.dropoff_col, "PULocationID", "DOLocationID")
+    return surrogate_key(*_identity(spec))
+
+
+# Grouping by the identity columns equals grouping by the trip key (its text is
+# one-to-one with them, NULLs grouping together), ships fewer bytes than the
+# hex hash and saves hashing every raw row: the key is computed on grouped rows.
 
 
 def _admitted_flag(spec: ServiceSpec):
@@ -51,7 +61,8 @@ def file_profile(raw: DataFrame, spec: ServiceSpec) -> DataFrame:
 
 def trip_key_counts(raw: DataFrame, spec: ServiceSpec) -> DataFrame:
     """Raw rows per (``trip_id``, file month)."""
-    return raw.groupBy(_trip_id(spec).alias("trip_id"), F.col(BATCH_KEY)).agg(F.count(F.lit(1)).alias("raw_rows"))
+    counts = raw.groupBy(*_identity(spec), BATCH_KEY).agg(F.count(F.lit(1)).alias("raw_rows"))
+    return counts.select(_trip_id(spec).alias("trip_id"), BATCH_KEY, "raw_rows")
 
 
 def code_counts(raw: DataFrame, spec: ServiceSpec) -> DataFrame:
@@ -105,17 +116,18 @@ def duplicate_keys(raw: DataFrame, spec: ServiceSpec) -> DataFrame:
 
     Versions compare every raw column, NULLs equal (grouping semantics).
     """
-    admitted = admitted_rows(raw, spec).withColumn("trip_id", _trip_id(spec))
     raw_cols = [f.name for f in spec.raw_schema.fields if f.name != BATCH_KEY]
-    versions = admitted.groupBy(BATCH_KEY, "trip_id", *raw_cols).agg(
+    versions = admitted_rows(raw, spec).groupBy(BATCH_KEY, *raw_cols).agg(
         F.count(F.lit(1)).alias("_copies"), F.max(F.col("total_amount") < 0).alias("_neg")
     )
-    per_key = versions.groupBy(BATCH_KEY, "trip_id").agg(
+    per_key = versions.groupBy(BATCH_KEY, *_identity(spec)).agg(
         F.sum("_copies").alias("copies"),
         F.count(F.lit(1)).alias("distinct_versions"),
         F.coalesce(F.max("_neg"), F.lit(False)).alias("has_negative_total"),
     )
-    return per_key.where(F.col("copies") >= 2)
+    return per_key.where(F.col("copies") >= 2).select(
+        BATCH_KEY, _trip_id(spec).alias("trip_id"), "copies", "distinct_versions", "has_negative_total"
+    )
 
 
 def dropped_rows(raw: DataFrame, spec: ServiceSpec) -> DataFrame:
@@ -126,7 +138,7 @@ def dropped_rows(raw: DataFrame, spec: ServiceSpec) -> DataFrame:
     """
     reason = F.when(F.col("VendorID").isNull(), F.lit("null_vendor")).when(~_admitted_flag(spec), F.lit("outside_month"))
     early = raw.where(reason.isNotNull()).groupBy(BATCH_KEY, reason.alias("reason")).agg(F.count(F.lit(1)).alias("dropped_rows"))
-    per_key = admitted_rows(raw, spec).groupBy(BATCH_KEY, _trip_id(spec).alias("trip_id")).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = admitted_rows(raw, spec).groupBy(BATCH_KEY, *_identity(spec)).agg(F.count(F.lit(1)).alias("_n"))
     dups = (
         per_key.where(F.col("_n") > 1)
         .groupBy(BATCH_KEY)
@@ -179,17 +191,18 @@ def resent_trips(raw: DataFrame, spec: ServiceSpec) -> DataFrame:
     ``amounts_differ`` compares ``total_amount`` across all copies with NULLs
     equal; ``last_admitted`` tells whether the last file's load takes the trip.
     """
+    ident = _identity(spec)
     rows = raw.where(F.col("VendorID").isNotNull()).select(
-        _trip_id(spec).alias("trip_id"), BATCH_KEY, "total_amount", _admitted_flag(spec).alias("_admitted")
+        *ident, BATCH_KEY, "total_amount", _admitted_flag(spec).alias("_admitted")
     )
-    per_file = rows.groupBy("trip_id", BATCH_KEY).agg(
+    per_file = rows.groupBy(*ident, BATCH_KEY).agg(
         F.min("total_amount").alias("_min"),
         F.max("total_amount").alias("_max"),
         F.count_if(F.col("total_amount").isNull()).alias("_nulls"),
         F.count("total_amount").alias("_values"),
         F.max("_admitted").alias("_admitted"),
     )
-    per_trip = per_file.groupBy("trip_id").agg(
+    per_trip = per_file.groupBy(*ident).agg(
         F.min(BATCH_KEY).alias("first_file"),
         F.max(BATCH_KEY).alias("last_file"),
         F.count(F.lit(1)).alias("files"),
@@ -201,7 +214,7 @@ def resent_trips(raw: DataFrame, spec: ServiceSpec) -> DataFrame:
     )
     differ = (F.col("_min") != F.col("_max")) | ((F.col("_nulls") > 0) & (F.col("_values") > 0))
     return per_trip.where(F.col("files") >= 2).select(
-        "trip_id", "first_file", "last_file", "files", F.coalesce(differ, F.lit(False)).alias("amounts_differ"), "last_admitted"
+        _trip_id(spec).alias("trip_id"), "first_file", "last_file", "files", F.coalesce(differ, F.lit(False)).alias("amounts_differ"), "last_admitted"
     )
 
 
