@@ -128,10 +128,13 @@ class Warehouse:
     def write_full(self, df: DataFrame, name: str) -> None:
         """Create or replace the whole table (first build or full refresh)."""
         spec = self._spec(name)
-        df.withColumn(PARTITION_COLUMN, spec.month_of()).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(
-            self.path(name)
-        )
-        self._save_schema(name, df.schema)
+        try:
+            df.withColumn(PARTITION_COLUMN, spec.month_of()).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(
+                self.path(name)
+            )
+            self._save_schema(name, df.schema)
+        finally:
+            release_pinned()
 
     def replace_by_key(self, batch: DataFrame, name: str, keys: Sequence[str] | None = None) -> None:
         """Delete stored rows whose key is in ``batch``, then insert the batch (see module notes)."""
