@@ -148,8 +148,9 @@ def pickup_day(ts: Column | str) -> Column:
 
 
 def month_label(ts: Column | str) -> Column:
-    """``YYYY-MM`` of a timestamp; NULL stays NULL."""
-    return F.date_format(_col(ts), "yyyy-MM")
+    """``YYYY-MM`` of a zoneless timestamp, built from its year and month (no time zone involved); NULL stays NULL."""
+    ts = _col(ts)
+    return F.when(ts.isNotNull(), F.format_string("%04d-%02d", F.year(ts), F.month(ts)))
 
 
 def month_start(year: Column | str, month: Column | str) -> Column:

@@ -69,3 +69,12 @@ def test_impute_only_zero_and_null(spark):
     data = [(0, 2.5), (None, 2.5), (-3, 2.5), (4, 2.5), (0, None)]
     got = _one(spark, C.impute_passengers("p", F.col("m")), data, "p int, m double")
     assert got == [2.5, 2.5, -3.0, 4.0, None]
+
+
+def test_month_label_ignores_the_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        data = [(dt.datetime(2025, 3, 9, 2, 30),), (dt.datetime(2025, 11, 30, 23, 59, 59),), (None,)]
+        assert _one(spark, C.month_label("t"), data, "t timestamp_ntz") == ["2025-03", "2025-11", None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
