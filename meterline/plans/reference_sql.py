@@ -668,3 +668,37 @@ GROUP BY f.trip_id HAVING count(*) >= 2"""
 ORACLE_SQL["zone_lookup_load"] = (
     "SELECT CAST(LocationID AS INTEGER) AS location_id, Borough AS borough, Zone AS zone, service_zone FROM taxi_zones"
 )
+
+# -- stored-table and export summaries -------------------------------------------------
+
+_ALL_HIST = (
+    trips_ctes()
+    + ","
+    + _daily(HIST)
+    + ","
+    + _hourly(HIST)
+    + ","
+    + _monthly(HIST, None)
+    + ","
+    + _geo(HIST, None)
+    + ","
+    + _flow(HIST, None)
+)
+
+ORACLE_SQL["backfill_all_months"] = _ALL_HIST + """
+SELECT 'yellow_silver' AS table_name, count(*) AS stored_rows FROM y_silver
+UNION ALL SELECT 'green_silver', count(*) FROM g_silver
+UNION ALL SELECT 'fct_daily_distribution', count(*) FROM daily
+UNION ALL SELECT 'fct_hourly_distribution', count(*) FROM hourly
+UNION ALL SELECT 'fct_monthly_revenue', count(*) FROM monthly
+UNION ALL SELECT 'fct_geo_distribution', count(*) FROM geo
+UNION ALL SELECT 'fct_revenue_flow', count(*) FROM flow"""
+
+ORACLE_SQL["export_report_datasets"] = _ALL_HIST + """,
+hourly_months AS (SELECT DISTINCT service_type, pickup_hour FROM hourly)
+SELECT 'daily_data' AS dataset, count(*) AS rows_written, CAST(3 AS INTEGER) AS columns_written
+FROM daily WHERE year(pickup_day) <> 2023
+UNION ALL SELECT 'hourly_data', (SELECT count(*) FROM hourly) + (SELECT count(*) FROM hourly_months), CAST(7 AS INTEGER)
+UNION ALL SELECT 'latest_kpis', (SELECT count(*) FROM monthly), CAST(12 AS INTEGER)
+UNION ALL SELECT 'geo_data', (SELECT count(*) FROM geo), CAST(7 AS INTEGER)
+UNION ALL SELECT 'revenue_sources_data', (SELECT count(*) FROM flow), CAST(5 AS INTEGER)"""

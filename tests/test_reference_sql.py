@@ -8,7 +8,7 @@ from meterline.plans import jobs
 from meterline.plans.reference_sql import ORACLE_SQL
 from tests.oracle import compare
 
-# Jobs compared directly; the stored-load jobs are compared in test_loads.
+# Jobs compared directly; the month-by-month loads are compared in test_loads and test_untabled.
 JOBS = {
     "yellow_silver_history": jobs.yellow_silver_history,
     "green_silver_history": jobs.green_silver_history,
@@ -58,6 +58,7 @@ JOBS = {
     "refund_rows_summary": jobs.refund_rows_summary,
     "cross_file_resends": jobs.cross_file_resends,
     "zone_lookup_load": jobs.zone_lookup_load,
+    "export_report_datasets": jobs.export_report_datasets,
 }
 
 
