@@ -148,11 +148,12 @@ class Warehouse:
         added = [f for f in batch.schema.fields if f.name not in old_cols]
         new_schema = T.StructType([*old_schema.fields, *added])
         new_cols = new_schema.fieldNames()
-        staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+        staging = f"{self.root}/_staging/{name}--{uuid.uuid4().hex[:12]}"
         try:
             batch.withColumn(PARTITION_COLUMN, spec.month_of()).write.partitionBy(PARTITION_COLUMN).parquet(f"{staging}/batch")
             months = _partition_values(list_names(self.spark, f"{staging}/batch"))
             if not months:
+                remove_own_folder(self.spark, staging)
                 return
             staged = self.spark.read.parquet(f"{staging}/batch")
             stored = self._scan(name, old_schema).where(_month_filter(months))
@@ -162,17 +163,48 @@ class Warehouse:
             kept = stored.join(batch_keys, cond, "left_anti")
             merged = append_new_columns(kept, _with_columns(staged, new_cols + [PARTITION_COLUMN], stored))
             merged.select(*new_cols, PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(f"{staging}/merged")
-            (
-                self.spark.read.parquet(f"{staging}/merged")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(PARTITION_COLUMN)
-                .parquet(self.path(name))
-            )
-            self._save_schema(name, new_schema)
-        finally:
+            write_text(self.spark, f"{staging}/_ready", new_schema.json())
+        except Exception:
+            # The table is untouched until the merged copy is ready, so this run's staging can go.
             remove_own_folder(self.spark, staging)
+            raise
+        finally:
             release_pinned()
+        # From here the merged copy is complete; it stays until the overwrite succeeded.
+        self._apply_staged(name, staging)
+        remove_own_folder(self.spark, staging)
+
+    def _overwrite_partitions(self, name: str, source: str) -> None:
+        """Replace the table partitions present in ``source`` with its files (dynamic partition overwrite)."""
+        (
+            self.spark.read.parquet(source)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(PARTITION_COLUMN)
+            .parquet(self.path(name))
+        )
+
+    def _apply_staged(self, name: str, staging: str) -> None:
+        schema = T.StructType.fromJson(json.loads(read_text(self.spark, f"{staging}/_ready")))
+        self._overwrite_partitions(name, f"{staging}/merged")
+        self._save_schema(name, schema)
+        write_text(self.spark, f"{staging}/_applied", "")
+
+    def recover_interrupted(self) -> list[str]:
+        """Finish keyed loads stopped after their merged copy was complete but before it was applied.
+
+        Re-applying is safe: the copy holds the full new content of the
+        partitions it names. Returns the staging folders that were applied.
+        """
+        done = []
+        root = f"{self.root}/_staging"
+        for entry in sorted(list_names(self.spark, root)):
+            staging = f"{root}/{entry}"
+            marks = set(list_names(self.spark, staging))
+            if "_ready" in marks and "_applied" not in marks and "--" in entry:
+                self._apply_staged(entry.split("--", 1)[0], staging)
+                done.append(staging)
+        return done
 
     def upsert_trips(self, batch: DataFrame, name: str) -> None:
         """Replace stored silver rows whose ``trip_id`` is in the batch and add the rest."""

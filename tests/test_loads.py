@@ -133,3 +133,24 @@ def test_month_by_month_equals_one_pass_history(spark, data_dir, workdir):
         assert _rows(pipe.silver(spec)) == _rows(silver_history(raw, spec))
     trips = marts.union_services(*(silver_history(pipe.data.raw(s).where(F.col("file_month").isin(months)), s) for s in (YELLOW, GREEN)))
     assert _rows(pipe.warehouse.read_table("fct_daily_distribution")) == _rows(marts.daily_distribution(trips, Scope.history()))
+
+
+def test_interrupted_overwrite_is_finished_on_recovery(spark, workdir, monkeypatch):
+    wh = Warehouse(spark, f"{workdir}/wh")
+    silver = silver_batch(golden.yellow_raw(spark), YELLOW, P)
+    wh.write_full(silver.where(F.col("pickup_location_id") != 132), "yellow_silver")
+    expected = _rows(silver)
+
+    def stop(self, name, source):
+        raise RuntimeError("stopped while overwriting partitions")
+
+    monkeypatch.setattr(Warehouse, "_overwrite_partitions", stop)
+    try:
+        wh.replace_by_key(silver, "yellow_silver")
+    except RuntimeError:
+        pass
+    monkeypatch.undo()
+    assert wh.read_table("yellow_silver").count() == 3
+    assert len(wh.recover_interrupted()) == 1
+    assert _rows(wh.read_table("yellow_silver")) == expected
+    assert wh.recover_interrupted() == []
