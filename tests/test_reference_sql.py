@@ -89,3 +89,9 @@ def test_ordered_reports(spark, data_dir):
     assert kpis == sorted(kpis, reverse=True)
     top = [(r["total_trips"], int(r["LocationID"])) for r in jobs.yellow_trips_by_zone(spark, root).collect()]
     assert top == sorted(top, key=lambda t: (-t[0], t[1])) and len(top) <= 20
+    hourly = [(r["service_type"], r["grouping_level"], r["pickup_hour"]) for r in jobs.hourly_data(spark, root).collect()]
+    assert hourly == sorted(hourly)
+    typical = [(r["service_type"], r["pickup_hour"]) for r in jobs.typical_day(spark, root).collect()]
+    assert typical == sorted(typical) and len(typical) == len(set(typical))
+    years = [r[0] for r in jobs.year_options(spark, root).collect()]
+    assert years[0] == "All" and years[1:] == sorted(years[1:], reverse=True)
