@@ -136,10 +136,13 @@ def learn_rules(labelled: DataFrame, precision: float = 0.95, most_rules: int =
     rows = stored(rows, "labelled")
     shares = [(i + 0.5) / cuts for i in range(cuts)]
     found = rows.agg(*(F.percentile_approx(m, shares, 10_000).alias(m) for m in MEASURES)).first()
-    values = {m: [(a + b) / 2 for a, b in pairwise(sorted(set(found[m] or [])))] for m in MEASURES}
+    if not found[0]:
+        return []
+    values = {m: [(a + b) / 2 for a, b in pairwise(sorted(set(found[m])))] for m in MEASURES}
+    values = {m: v for m, v in values.items() if v}
     rules: list[list[Condition]] = []
-    while len(rules) < most_rules:
-        rule = _grow(rows.filter(~F.col("prunes")), {m: v for m, v in values.items() if v}, most_conditions)
+    while values and len(rules) < most_rules:
+        rule = _grow(rows.filter(~F.col("prunes")), values, most_conditions)
         if not rule:
             break
         parts = [rule[: i + 1] for i in range(len(rule))]

@@ -145,42 +145,60 @@ def _shared_digits(group: pa.Table) -> pa.Table:
                      "digits": pa.array([digits[shared[a:b]] for _, a, b in cut], pa.list_(pa.int32())), "copies": pa.nulls(len(cut), pa.list_(pa.int64()))})
 
 
+def window_hash(word: np.ndarray, at: np.ndarray, window: int) -> np.ndarray:
+    """Hash of the ``window`` bytes starting at each of ``at``; ``word`` holds the 8-byte word at every byte."""
+    value = word[at + (window - 8)] * _MIX[7]
+    for k in range((window - 1) // 8):
+        value += word[at + 8 * k] * _MIX[k % 7] + (value >> np.uint64(29))
+        value *= _MIX[(k + 3) % 8]
+    return value ^ (value >> _HALF)
+
+
+def _runs(group: pa.Table, window: int):
+    """A part's documents with all runs of windows: where each starts, how many, its sampled suffix, document and text.
+
+    The text of a run is told by its first and last window, which cover it.
+    """
+    order, ids, data, ends = _texts(group)
+    first, count, hashes = sampled_suffixes(data, ends, window)
+    text = np.empty(len(first), np.uint64)
+    for at in range(0, len(first), CHUNK):
+        a, b = first[at : at + CHUNK], (first + count)[at : at + CHUNK] - 1
+        word = _words_at_each_byte(data[a[0] : b[-1] + window + 8])
+        text[at : at + CHUNK] = (window_hash(word, a - a[0], window) * _MIX[0] + window_hash(word, b - a[0], window)) * _MIX[1] + (b - a).astype(np.uint64)
+    return order, ids, data, ends, first, count, hashes, np.searchsorted(ends, first, "right"), text
+
+
 def _full_depth(window: int, parts: int):
-    """For suffixes of shared groups: all bytes of their windows, dealt to the task that sorts them."""
+    """For suffixes of shared groups: all bytes of their windows, dealt to the task that sorts them.
+
+    Equal texts of a part travel once, with their smallest document id.
+    """
     width = 2 * window - GRAM
+    kind = pa.schema([("target", pa.int32()), ("part", pa.int32()), ("ids", pa.list_(pa.int64())), ("texts", pa.list_(pa.int64())),
+                      ("counts", pa.list_(pa.int16())), ("windows", pa.binary())])
 
     def run(docs: pa.Table, shared: pa.Table) -> pa.Table:
-        empty = {"target": pa.int32(), "part": pa.int32(), "ids": pa.list_(pa.int64()), "rows": pa.list_(pa.int32()),
-                 "starts": pa.list_(pa.int32()), "counts": pa.list_(pa.int16()), "windows": pa.binary()}
         if not docs.num_rows:
-            return pa.schema(empty.items()).empty_table()
-        order, ids, data, ends = _texts(docs)
-        begins = np.append(0, ends[:-1])
-        first, count, hashes = sampled_suffixes(data, ends, window)
-        target, digit = _group_and_digit(hashes, parts)
-        key = (target << _HALF) | digit
-        known = [(np.uint64(t) << _HALF) | np.array(d, np.int32).view(np.uint32).astype(np.uint64)
+            return kind.empty_table()
+        order, ids, data, _, first, count, hashes, row, text = _runs(docs, window)
+        keep = np.flatnonzero(~np.isin(docs["key"].to_numpy()[order][row], _joined(shared["copies"], np.int64)))
+        keep = keep[np.unique(text[keep], return_index=True)[1]]  # documents are in the order of their ids
+        target, digit = _group_and_digit(hashes[keep], parts)
+        suffix = (target << _HALF) | digit
+        known = [(np.uint64(t) << _HALF) | d.view(np.uint32).astype(np.uint64)
                  for t, d in zip(shared["target"].to_pylist(), _arrays(shared["digits"])) if d is not None]
-        value, times = np.unique(key, return_counts=True)
-        wanted = np.isin(key, np.concatenate([*known, value[times > 1]]))
-        row = np.searchsorted(ends, first, "right")
-        keys = docs["key"].to_numpy()[order]
-        wanted &= ~np.isin(keys[row], _copies(shared))
-        pick = np.flatnonzero(wanted)
-        pick = pick[np.argsort(target[pick], kind="stable")]
-        first, count, row, target = first[pick], count[pick], row[pick], target[pick]
-        cut, part = _slices(target), docs["part"][0].as_py()
-        padded = np.append(data, np.zeros(width, np.uint8))
-        blobs = []
+        value, times = np.unique(suffix, return_counts=True)
+        wanted = np.flatnonzero(np.isin(suffix, np.concatenate([*known, value[times > 1]])))
+        wanted = wanted[np.argsort(target[wanted], kind="stable")]
+        cut, keep = _slices(target[wanted]), keep[wanted]
+        padded, blobs = np.append(data, np.zeros(width, np.uint8)), []
         for _, a, b in cut:
-            block = padded[first[a:b, None] + np.arange(width)]
-            block[np.arange(width) >= (count[a:b] + window - 1)[:, None]] = 0
-            blobs.append(block.tobytes())
-        lists = lambda values, kind: pa.array([values[a:b].astype(kind) for _, a, b in cut], empty_type[kind])
-        empty_type = {np.int64: pa.list_(pa.int64()), np.int32: pa.list_(pa.int32()), np.int16: pa.list_(pa.int16())}
-        return pa.table({"target": pa.array([k for k, _, _ in cut], pa.int32()), "part": pa.array([part] * len(cut), pa.int32()),
-                         "ids": lists(ids[row], np.int64), "rows": lists(row, np.int32), "starts": lists(first - begins[row], np.int32),
-                         "counts": lists(count, np.int16), "windows": pa.array(blobs, pa.binary())})
+            blobs.append(np.lib.stride_tricks.sliding_window_view(padded, width)[first[keep[a:b]]].tobytes())
+        lists = lambda values, name: pa.array([values[a:b] for _, a, b in cut], kind.field(name).type)
+        return pa.table({"target": pa.array([k for k, _, _ in cut], pa.int32()), "part": pa.array([docs["part"][0].as_py()] * len(cut), pa.int32()),
+                         "ids": lists(ids[row[keep]], "ids"), "texts": lists(text[keep].view(np.int64), "texts"),
+                         "counts": lists(count[keep].astype(np.int16), "counts"), "windows": pa.array(blobs, pa.binary())})
 
     return run
 
@@ -190,75 +208,88 @@ def _arrays(column: pa.ChunkedArray):
     return [None if not x.is_valid else x.values.to_numpy(zero_copy_only=False) for x in column]
 
 
-def _copies(shared: pa.Table) -> np.ndarray:
-    found = [x for x in _arrays(shared["copies"]) if x is not None]
-    return np.concatenate(found) if found else np.empty(0, np.int64)
+def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
+    return np.concatenate([np.empty(0, kind), *(x for x in _arrays(column) if x is not None)])
 
 
 def _repeated_windows(window: int):
-    """Runs of windows that also start in a document with a smaller id, for each part."""
+    """For each part's texts, the windows that also start in a document with a smaller id, and that id."""
     width = 2 * window - GRAM
 
     def run(group: pa.Table) -> pa.Table:
-        flat = {n: np.concatenate(_arrays(group[n])) for n in ("ids", "rows", "starts", "counts")}
-        part = np.repeat(group["part"].to_numpy(), [len(x) for x in _arrays(group["ids"])])
-        block = np.frombuffer(b"".join(group["windows"].to_pylist()), np.uint8).reshape(-1, width)
-        hashes, record, offset = [], [], []
-        for at in range(0, len(block), 8192):
-            some, many = block[at : at + 8192], flat["counts"][at : at + 8192]
-            word = [np.ascontiguousarray(some[:, i : i + 8]).view("<u8").ravel() for i in range(width - 7)]
-            for j in range(int(many.max())):
-                use = np.flatnonzero(many > j)
-                value = word[j + window - 8][use] * _MIX[7]
-                for k in range((window - 1) // 8):
-                    value += word[j + 8 * k][use] * _MIX[k % 7] + (value >> np.uint64(29))
-                    value *= _MIX[(k + 3) % 8]
-                hashes.append(value ^ (value >> _HALF))
-                record.append(use + at)
-                offset.append(np.full(len(use), j))
-        hashes, record, offset = map(np.concatenate, (hashes, record, offset))
-        ids = flat["ids"][record]
-        order = np.lexsort((ids, hashes))
+        ids, texts, counts = (_joined(group[n], t) for n, t in (("ids", np.int64), ("texts", np.int64), ("counts", np.int16)))
+        part = np.repeat(group["part"].to_numpy(), group["ids"].combine_chunks().value_lengths().to_numpy())
+        block = np.frombuffer(b"".join(group["windows"].to_pylist()), np.uint8)
+        # One entry for each window: its record and its offset there.
+        edge = np.append(0, np.cumsum(counts, dtype=np.int64))
+        record = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+        offset = (np.arange(edge[-1]) - edge[record]).astype(np.int32)
+        hashes = np.empty(len(record), np.uint64)
+        for at in range(0, len(counts), 4096):
+            upto = min(len(counts), at + 4096)
+            some = slice(edge[at], edge[upto])
+            word = _words_at_each_byte(np.append(block[at * width : upto * width], np.zeros(8, np.uint8)))
+            hashes[some] = window_hash(word, (record[some] - at).astype(np.int64) * width + offset[some], window)
+        by_id = np.argsort(ids, kind="stable")
+        rank = np.empty(len(ids), np.int64)
+        rank[by_id] = np.arange(len(ids))
+        order = np.lexsort((rank[record], hashes))
         new = np.append(True, hashes[order[1:]] != hashes[order[:-1]])
-        smallest = ids[order][np.flatnonzero(new)][np.cumsum(new) - 1]
-        late = order[ids[order] > smallest]
-        late = late[np.lexsort((offset[late], record[late]))]
-        record, offset = record[late], offset[late]
-        run_starts = np.append(True, (record[1:] != record[:-1]) | (offset[1:] != offset[:-1] + 1))[: len(record)]
-        first = np.flatnonzero(run_starts)
+        least = np.empty(len(record), np.int64)
+        least[order] = ids[record[order[np.flatnonzero(new)[np.cumsum(new) - 1]]]]
+        late = np.flatnonzero(ids[record] > least)
+        record, offset, least = record[late], offset[late], least[late]
+        starts = np.append(True, (record[1:] != record[:-1]) | (offset[1:] != offset[:-1] + 1) | (least[1:] != least[:-1]))[: len(record)]
+        first = np.flatnonzero(starts)
         count = np.diff(np.append(first, len(record)))
-        record, start = record[first], flat["starts"][record[first]] + offset[first]
-        by = np.lexsort((start, flat["rows"][record], part[record]))
-        record, start, count = record[by], start[by], count[by]
+        by = np.argsort(part[record[first]], kind="stable")
+        first, count = first[by], count[by]
+        record = record[first]
         cut = _slices(part[record])
-        lists = lambda values: pa.array([values[a:b].astype(np.int32) for _, a, b in cut], pa.list_(pa.int32()))
-        return pa.table({"part": pa.array([k for k, _, _ in cut], pa.int32()), "rows": lists(flat["rows"][record]), "starts": lists(start),
-                         "counts": lists(count), "copies": pa.nulls(len(cut), pa.list_(pa.int64()))})
+        lists = lambda values, kind: pa.array([values[a:b] for _, a, b in cut], pa.list_(kind))
+        return pa.table({"part": pa.array([k for k, _, _ in cut], pa.int32()), "texts": lists(texts[record], pa.int64()), "offsets": lists(offset[first], pa.int32()),
+                         "counts": lists(count.astype(np.int32), pa.int32()), "ids": lists(least[first], pa.int64()), "copies": pa.nulls(len(cut), pa.list_(pa.int64()))})
 
     return run
 
 
+def _spans(docs: pa.Table, marks: pa.Table, window: int):
+    """A part's documents, and (document, from, to) of what they repeat, in order."""
+    order, ids, data, ends, first, count, _, row, text = _runs(docs, window)
+    begins = np.append(0, ends[:-1])
+    # Texts that stand in several documents of this part.
+    _, source, inverse = np.unique(text, return_index=True, return_inverse=True)
+    within = np.flatnonzero(ids[row] > ids[row[source]][inverse]) if len(text) else np.empty(0, np.int64)
+    # Windows known from other parts, for each run with that text.
+    texts, offsets, counts, least = (_joined(marks[n], t) for n, t in (("texts", np.int64), ("offsets", np.int32), ("counts", np.int32), ("ids", np.int64)))
+    by = np.argsort(texts, kind="stable")
+    low, high = (np.searchsorted(texts[by], text.view(np.int64), side) for side in ("left", "right"))
+    run = np.repeat(np.arange(len(text)), high - low)
+    mark = by[np.arange(len(run)) - np.repeat(np.cumsum(high - low) - high, high - low)]
+    late = ids[row[run]] > least[mark]
+    run, mark = run[late], mark[late]
+    doc = np.concatenate([row[within], row[run]])
+    start = np.concatenate([first[within], first[run] + offsets[mark]])
+    stop = np.concatenate([(first + count)[within], first[run] + offsets[mark] + counts[mark]]) + window - 1
+    by = np.lexsort((start, doc))
+    doc, start, stop = doc[by], start[by] - begins[doc[by]], stop[by] - begins[doc[by]]
+    return order, data, begins, ends, doc, start, stop
+
+
 def _cut_out(window: int):
+    kind = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("kept", pa.binary()),
+                      ("removed", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))])
+
     def run(docs: pa.Table, marks: pa.Table) -> pa.Table:
-        kind = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("kept", pa.binary()),
-                          ("removed", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))])
         if not docs.num_rows:
             return kind.empty_table()
-        order, _, data, ends = _texts(docs)
-        begins, raw = np.append(0, ends[:-1]), data.tobytes()
-        copy = np.isin(docs["key"].to_numpy()[order], _copies(marks))
-        found = [x for x in zip(*(_arrays(marks[n]) for n in ("rows", "starts", "counts"))) if x[0] is not None]
-        row, start, count = (np.concatenate(x).astype(np.int64) for x in zip(*found)) if found else (np.empty(0, np.int64),) * 3
-        by = np.lexsort((start, row))
-        row, start, stop = row[by], start[by], (start + count + window - 1)[by]
-        edges = np.searchsorted(row, np.arange(len(ends) + 1))
+        order, data, begins, ends, doc, start, stop = _spans(docs, marks, window)
+        raw, copy = data.tobytes(), np.isin(docs["key"].to_numpy()[order], _joined(marks["copies"], np.int64))
+        edges = np.searchsorted(doc, np.arange(len(ends) + 1))
         kept, removed = [], []
         for i, (a, b) in enumerate(zip(begins.tolist(), ends.tolist())):
-            size = b - a
-            if copy[i] and size >= window:
-                spans = [(0, size)]
-            else:
-                spans = []
+            spans = [(0, b - a)] if copy[i] and b - a >= window else []
+            if not spans:
                 for s, e in zip(start[edges[i] : edges[i + 1]].tolist(), stop[edges[i] : edges[i + 1]].tolist()):
                     if spans and s <= spans[-1][1]:
                         spans[-1] = (spans[-1][0], max(e, spans[-1][1]))
@@ -270,8 +301,7 @@ def _cut_out(window: int):
                 at = e
             kept.append(b"".join([*pieces, raw[a + at : b]]))
             removed.append([{"start": s, "end": e} for s, e in spans])
-        ids = docs["doc_id"].take(pa.array(order))
-        return pa.table({"doc_id": ids, "n_bytes": pa.array(ends - begins), "kept": pa.array(kept, pa.binary()), "removed": pa.array(removed, kind.field("removed").type)}, schema=kind)
+        return pa.table([docs["doc_id"].take(pa.array(order)), pa.array(ends - begins), pa.array(kept, pa.binary()), pa.array(removed, kind.field("removed").type)], schema=kind)
 
     return run
 
@@ -302,8 +332,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, part_bytes: int = 8 << 20)
               .groupBy("target").applyInArrow(_shared_digits, "part int, target int, digits array<int>, copies array<long>"))
     shared = shared.unionByName(copies, allowMissingColumns=True)
     marks = (dealt.groupBy("part").cogroup(shared.groupBy("part"))
-             .applyInArrow(_full_depth(window, parts), "target int, part int, ids array<long>, rows array<int>, starts array<int>, counts array<short>, windows binary")
-             .groupBy("target").applyInArrow(_repeated_windows(window), "part int, rows array<int>, starts array<int>, counts array<int>, copies array<long>"))
+             .applyInArrow(_full_depth(window, parts), "target int, part int, ids array<long>, texts array<long>, counts array<short>, windows binary")
+             .groupBy("target").applyInArrow(_repeated_windows(window), "part int, texts array<long>, offsets array<int>, counts array<int>, ids array<long>, copies array<long>"))
     marks = marks.unionByName(copies, allowMissingColumns=True)
     return dealt.groupBy("part").cogroup(marks.groupBy("part")).applyInArrow(
         _cut_out(window), "doc_id long, n_bytes long, kept binary, removed array<struct<start:int,end:int>>")
