@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import near_copies, packing, quality, repeats
+from meterline.llm import leaks, main_text, near_copies, packing, personal_data, quality, repeats, toxicity, warc
 from meterline.llm.tables import table
+from meterline.session import new_work_dir
 
 
 def default_tokenizer() -> str:
@@ -37,3 +38,37 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Each document's measures and whether it is worth keeping."""
     return quality.judge(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def page_text(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every web page."""
+    return main_text.main_text(table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the ids is held out from learning, to measure accuracy on."""
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2, F.lit(False))
+    scores = toxicity.score_toxicity(table(spark, root, "documents"), table(spark, root, "labels").filter(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages into web archives in shared storage, read them back and report each record."""
+    path = new_work_dir(spark, "archives")
+    warc.write_archives(table(spark, root, "pages"), path)
+    payload_digest = F.when(F.col("record_type") == "response", F.sha2("payload", 256)).otherwise(F.col("payload_digest"))
+    return warc.read_archives(spark, path).select("page_id", "payload_bytes", payload_digest.alias("payload_digest"), "record_type", "refers_to")
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Counts, digest and list of the personal data in every document."""
+    found = personal_data.find_personal_data(table(spark, root, "documents"))
+    base = F.filter("spans", lambda s: s["base"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter(base, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold passages of benchmark items."""
+    return leaks.find_leaks(table(spark, root, "documents"), table(spark, root, "benchmark"))

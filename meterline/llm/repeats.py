@@ -87,7 +87,9 @@ def sampled_suffixes(data: np.ndarray, ends: np.ndarray, window: int):
         hashes.append(least[first[keep]] >> np.uint64(16))
     if not firsts:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
-    return np.concatenate(firsts), np.concatenate(counts), np.concatenate(hashes)
+    # The lowest hashes were chosen; mixing spreads them over the whole range again.
+    mixed = np.concatenate(hashes) * _MIX[3]
+    return np.concatenate(firsts), np.concatenate(counts), (mixed ^ (mixed >> _HALF)) * _MIX[4] >> np.uint64(16)
 
 
 def _texts(group: pa.Table):
