@@ -22,6 +22,7 @@ from meterline.llm.tables import id_and_text, stored
 # A lead that always compresses, so that no window is too short to be compressed at all.
 _LEAD = b"\0" * 64
 GAINS = range(3, 10)
+BROADCAST_LABELS = 2_000_000
 
 
 def compressor(words: list[bytes]):
@@ -126,7 +127,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, calibration_rows: int = 2
     text without hits; without labels of both kinds every score is 0.
     """
     docs = id_and_text(docs)
-    known = docs.join(labels.filter("toxic in (0, 1)").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic")), "doc_id")
+    labels = labels.filter("toxic in (0, 1)").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
+    # Few enough labels go to the texts; otherwise the texts are shuffled.
+    labels = stored(labels, "labels")
+    known = docs.join(F.broadcast(labels) if labels.count() <= BROADCAST_LABELS else labels, "doc_id")
     fold = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("fold")), F.lit(3))
     toxic, ordinary = dictionaries(known.filter(fold > 0).select("text", "toxic"))
     if not toxic:
