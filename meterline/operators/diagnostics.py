@@ -241,9 +241,7 @@ def imputation_profile(silver: DataFrame) -> DataFrame:
 
 def unknown_zone_pickups(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Tagged trips whose pickup zone is NULL or missing from the zone table, per pickup month and id."""
-    from meterline.session import broadcast_if_small
-
-    known = broadcast_if_small(zones.select(F.col("location_id").alias("pickup_location_id")))
+    known = zones.select(F.col("location_id").alias("pickup_location_id"))
     unknown = trips.where(F.col("pickup_datetime").isNotNull()).join(known, "pickup_location_id", "left_anti")
     return unknown.groupBy(
         "service_type",

@@ -30,7 +30,6 @@ from meterline.functions.columns import (
     time_period,
 )
 from meterline.model import ALL_REVENUE, FLOW_COMPONENTS, SERVICES, Period
-from meterline.session import broadcast_if_small
 
 # Columns every mart may read from a silver trip, shared by both services.
 TRIP_COLUMNS = (
@@ -184,7 +183,7 @@ def join_zones(counts: DataFrame, zones: DataFrame) -> DataFrame:
 
     The dimension is broadcast after a size check.
     """
-    return counts.join(broadcast_if_small(zones.select("location_id", "borough", "zone")), "location_id", "inner")
+    return counts.join(zones.select("location_id", "borough", "zone"), "location_id", "inner")
 
 
 def geo_distribution(trips: DataFrame, zones: DataFrame, scope: Scope) -> DataFrame:
@@ -275,3 +274,13 @@ def service_revenue(trips: DataFrame) -> DataFrame:
     return edges.select(
         F.col("target").alias("service_type"), "pickup_year", "pickup_month", F.col("revenue").cast("double").alias("revenue")
     )
+
+
+def payment_mix(trips: DataFrame) -> DataFrame:
+    """Trips and exact sums of money per service, pickup month and payment type label."""
+    money = {"total_fare_amount": "fare_amount", "total_tip_amount": "tip_amount", "total_revenue": "total_amount"}
+    return (
+        scope_trips(trips, Scope.history())
+        .groupBy("service_type", *period_columns(Scope.history(), "pickup_year", "pickup_month"), "payment_type")
+        .agg(F.count(F.lit(1)).alias("total_trips"), *(exact_money_sum(c).alias(name) for name, c in money.items()))
+    )

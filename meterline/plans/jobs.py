@@ -22,6 +22,9 @@ from meterline.operators.medians import (
     route_median_distance,
 )
 from meterline.plans.data import TripData
+from meterline.session import new_work_dir
+from meterline.sources.trips import assert_unique_zone_ids
+from meterline.sources.warehouse import Warehouse
 
 # The month the period jobs load and refresh by default.
 RUN_PERIOD = Period(2025, 11)
@@ -36,8 +39,12 @@ def scan_trip_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zone_lookup_load(spark: SparkSession, root: str) -> DataFrame:
-    """The zone dimension with declared types, under mart column names."""
-    return TripData(spark, root).zones()
+    """Store the zone dimension with declared types, under mart column names; repeated ids fail."""
+    zones = TripData(spark, root).zones()
+    assert_unique_zone_ids(zones.withColumnRenamed("location_id", "LocationID"))
+    seeds = Warehouse(spark, new_work_dir(spark, "seeds"))
+    seeds.write_full(zones, "taxi_zone_lookup")
+    return seeds.read_table("taxi_zone_lookup")
 
 
 def trip_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -293,6 +300,18 @@ def green_trips_by_zone(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_zones(geo_distribution_history(spark, root), GREEN.label)
 
 
+def dropoff_zone_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Dropoffs per named zone, service and pickup month."""
+    data = TripData(spark, root)
+    trips = data.trips().withColumn("pickup_location_id", F.col("dropoff_location_id"))
+    return marts.geo_distribution(trips, data.zones(), Scope.history())
+
+
+def payment_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Trips, fares, tips and revenue per service, pickup month and payment type."""
+    return marts.payment_mix(TripData(spark, root).trips())
+
+
 def all_time_zone_totals(spark: SparkSession, root: str) -> DataFrame:
     return reports.all_time_zone_totals(geo_distribution_history(spark, root))
 

@@ -9,8 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Upper bound on rows for a join side that is broadcast; larger sides take a shuffle join.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Upper bound on bytes for a join side that is broadcast; larger sides take a shuffle join.
+BROADCAST_BYTES = 200 << 20
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -114,8 +114,8 @@ def pin(df: DataFrame) -> DataFrame:
     return df
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after counting that it holds at most ``limit`` rows.
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``df`` only after counting that its rows take at most ``limit`` bytes (32 a column).
 
     The side is persisted first so the count and the join share one
     computation. Beyond the limit the plain DataFrame is returned and Spark
@@ -123,6 +123,6 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     """
     df = df.persist()
     _pins().append(df)
-    if df.count() <= limit:
+    if df.count() * 32 * len(df.columns) <= limit:
         return F.broadcast(df)
     return df

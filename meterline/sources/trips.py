@@ -8,6 +8,10 @@ declared one, fails the load before a task is launched.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,8 +59,26 @@ def conform(df: DataFrame, schema: T.StructType, optional: frozenset[str] = OPTI
 
 
 def read_raw_trips(spark: SparkSession, path: str, spec: ServiceSpec) -> DataFrame:
-    """All raw rows of one service's trip files (a file or a folder of files), with declared types."""
-    return conform(spark.read.parquet(path), spec.raw_schema)
+    """All raw rows of one service's trip files (a file or a folder of files), with declared types.
+
+    Files of a folder may differ in columns and types. Where rows carry no
+    ``file_month``, it is the ``YYYY-MM`` in the file's name, as monthly files are published.
+    """
+    try:
+        return _conform_files(spark.read.option("mergeSchema", True).parquet(path), spec)
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+    # Types differ by file: each is read with its own schema.
+    files = spark.read.parquet(path).inputFiles()
+    base = path if len(files) > 1 else path.rpartition("/")[0]
+    return reduce(DataFrame.unionByName, (_conform_files(spark.read.option("basePath", base).parquet(f), spec) for f in files))
+
+
+def _conform_files(raw: DataFrame, spec: ServiceSpec) -> DataFrame:
+    if "file_month" not in (c.lower() for c in raw.columns):
+        raw = raw.withColumn("file_month", F.regexp_extract(F.col("_metadata.file_name"), r"(\d{4}-\d{2})\D*$", 1))
+    return conform(raw, spec.raw_schema)
 
 
 def scan_monthly_trips(spark: SparkSession, path: str, spec: ServiceSpec, period: Period) -> DataFrame:

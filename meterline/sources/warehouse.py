@@ -128,6 +128,8 @@ class Warehouse:
     def write_full(self, df: DataFrame, name: str) -> None:
         """Create or replace the whole table (first build or full refresh)."""
         spec = self._spec(name)
+        for staging in self._pending(name):  # what a stopped load left is older than this table
+            write_text(self.spark, f"{staging}/_applied", "")
         try:
             df.withColumn(PARTITION_COLUMN, spec.month_of()).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(
                 self.path(name)
@@ -137,7 +139,11 @@ class Warehouse:
             release_pinned()
 
     def replace_by_key(self, batch: DataFrame, name: str, keys: Sequence[str] | None = None) -> None:
-        """Delete stored rows whose key is in ``batch``, then insert the batch (see module notes)."""
+        """Delete stored rows whose key is in ``batch``, then insert the batch (see module notes).
+
+        A load of this table that was stopped while it swapped partitions is finished first.
+        """
+        self.recover_interrupted(name)
         spec = self._spec(name)
         keys = list(keys or spec.keys)
         if not self.exists(name):
@@ -190,20 +196,25 @@ class Warehouse:
         self._save_schema(name, schema)
         write_text(self.spark, f"{staging}/_applied", "")
 
-    def recover_interrupted(self) -> list[str]:
+    def _pending(self, name: str | None = None) -> list[str]:
+        """Complete merged copies not yet applied, of one table or of all."""
+        root, found = f"{self.root}/_staging", []
+        for entry in sorted(list_names(self.spark, root)):
+            if "--" in entry and name in (None, entry.split("--", 1)[0]):
+                marks = set(list_names(self.spark, f"{root}/{entry}"))
+                if "_ready" in marks and "_applied" not in marks:
+                    found.append(f"{root}/{entry}")
+        return found
+
+    def recover_interrupted(self, name: str | None = None) -> list[str]:
         """Finish keyed loads stopped after their merged copy was complete but before it was applied.
 
         Re-applying is safe: the copy holds the full new content of the
         partitions it names. Returns the staging folders that were applied.
         """
-        done = []
-        root = f"{self.root}/_staging"
-        for entry in sorted(list_names(self.spark, root)):
-            staging = f"{root}/{entry}"
-            marks = set(list_names(self.spark, staging))
-            if "_ready" in marks and "_applied" not in marks and "--" in entry:
-                self._apply_staged(entry.split("--", 1)[0], staging)
-                done.append(staging)
+        done = self._pending(name)
+        for staging in done:
+            self._apply_staged(staging.rsplit("/", 1)[1].split("--", 1)[0], staging)
         return done
 
     def upsert_trips(self, batch: DataFrame, name: str) -> None:

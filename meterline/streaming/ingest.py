@@ -27,18 +27,18 @@ DAILY_MART = "fct_daily_distribution"
 
 def _apply_batch(warehouse: Warehouse, spec: ServiceSpec, batch: DataFrame, keep_daily: bool) -> None:
     table = silver_table(spec.key)
-    touched: list = []
     if keep_daily:
         # A trip's pickup is part of its key, so the days a batch can change are the
-        # pickup days of its own admitted rows (a short list: days of about one month).
+        # pickup days of its own admitted rows. They stay in Spark: zoneless days have no
+        # counterpart in Python that every session time zone reads alike.
         days = admitted_rows(batch, spec).where(F.col(spec.pickup_col).isNotNull())
-        touched = [r[0] for r in days.select(pickup_day(spec.pickup_col)).distinct().collect()]
+        days = days.select(pickup_day(spec.pickup_col).alias("pickup_day")).distinct()
+        months = [r[0] for r in days.select(F.substring(F.col("pickup_day").cast("string"), 1, 7)).distinct().collect()]
     warehouse.replace_by_key(silver_history(batch, spec), table)
-    if not touched:
+    if not keep_daily or not months:
         return
-    months = sorted({d.strftime("%Y-%m") for d in touched})
     trips = marts.tag_service(warehouse.read_table(table, months), spec.label)
-    counts = marts.daily_distribution(trips, Scope.history()).where(F.col("pickup_day").isin(touched))
+    counts = marts.daily_distribution(trips, Scope.history()).join(days, "pickup_day", "left_semi")
     warehouse.replace_by_key(counts.select("service_type", "pickup_day", "total_trips"), DAILY_MART)
 
 

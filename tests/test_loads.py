@@ -2,6 +2,10 @@
 
 import datetime as dt
 
+import glob
+import shutil
+
+import pytest
 from pyspark.sql import functions as F
 
 from meterline.model import GREEN, YELLOW, Period
@@ -154,3 +158,26 @@ def test_interrupted_overwrite_is_finished_on_recovery(spark, workdir, monkeypat
     assert len(wh.recover_interrupted()) == 1
     assert _rows(wh.read_table("yellow_silver")) == expected
     assert wh.recover_interrupted() == []
+
+
+def test_load_after_an_interrupted_one_neither_loses_nor_reverts_trips(spark, workdir, monkeypatch):
+    silver = silver_batch(golden.yellow_raw(spark), YELLOW, P)
+    newer = silver.withColumn("total_amount", F.lit(999.0))
+    for full in (False, True):
+        wh = Warehouse(spark, f"{workdir}/wh-{full}")
+        wh.write_full(silver, "yellow_silver")
+
+        def stop(self, name, source, wh=wh):
+            shutil.rmtree(next(iter(glob.glob(f"{wh.path(name)}/_month=*"))))  # stopped between removing and adding
+            raise RuntimeError("stopped")
+
+        monkeypatch.setattr(Warehouse, "_overwrite_partitions", stop)
+        with pytest.raises(RuntimeError):
+            wh.replace_by_key(silver.limit(1), "yellow_silver")
+        monkeypatch.undo()
+        if full:
+            wh.write_full(newer, "yellow_silver")
+        else:
+            wh.replace_by_key(newer, "yellow_silver")
+        assert wh.recover_interrupted() == []
+        assert _rows(wh.read_table("yellow_silver")) == _rows(newer)

@@ -3,6 +3,9 @@
 import datetime as dt
 
 import pytest
+import glob
+import os
+
 from pyspark.sql import functions as F
 
 from meterline.model import YELLOW, Period
@@ -54,12 +57,12 @@ def test_zone_csv_keeps_text_exactly(spark, workdir):
     # A small zone file made up for the test, with CRLF line ends, quoted names, a shared name and N/A.
     text = (
         '"LocationID","Borough","Zone","service_zone"\r\n'
-        '1,"EWR","Newark Airport","EWR"\r\n'
-        '56,"Queens","Corona","Boro Zone"\r\n'
-        '57,"Queens","Corona","Boro Zone"\r\n'
-        '103,"Manhattan","Governor\'s Island/Ellis Island/Liberty Island","Yellow Zone"\r\n'
+        '1,"Portside","Gull Field","Airports"\r\n'
+        '56,"Hillmark","Twin Elms","Outer Zone"\r\n'
+        '57,"Hillmark","Twin Elms","Outer Zone"\r\n'
+        '103,"Riverside","Miller\'s Isle/Heron Isle","Central Zone"\r\n'
         '264,"Unknown","N/A","N/A"\r\n'
-        '265,"N/A","Outside of NYC","N/A"\r\n'
+        '265,"N/A","Beyond Town","N/A"\r\n'
     )
     with open(path, "w", newline="") as fh:
         fh.write(text)
@@ -67,8 +70,8 @@ def test_zone_csv_keeps_text_exactly(spark, workdir):
     assert_unique_zone_ids(zones)
     rows = {r["location_id"]: r for r in project_zones(zones).collect()}
     assert rows[264]["zone"] == "N/A" and rows[265]["borough"] == "N/A" and rows[265]["service_zone"] == "N/A"
-    assert rows[56]["zone"] == rows[57]["zone"] == "Corona"
-    assert rows[103]["zone"] == "Governor's Island/Ellis Island/Liberty Island"
+    assert rows[56]["zone"] == rows[57]["zone"] == "Twin Elms"
+    assert rows[103]["zone"] == "Miller's Isle/Heron Isle"
 
 
 def test_repeated_zone_id_fails(spark):
@@ -77,3 +80,17 @@ def test_repeated_zone_id_fails(spark):
     zones = spark.createDataFrame([(1, "A", "x", "N/A"), (1, "B", "y", "N/A")], ZONE_SCHEMA)
     with pytest.raises(ValueError):
         assert_unique_zone_ids(zones)
+
+
+def test_folder_of_published_files_keeps_every_column(spark, workdir):
+    from tests import golden
+
+    raw = golden.yellow_raw(spark).drop("file_month")
+    folder, early = f"{workdir}/published", raw.drop("cbd_congestion_fee").withColumn("passenger_count", F.col("passenger_count").cast("int"))
+    for month, rows in (("2024-11", early), ("2025-11", raw.withColumn("cbd_congestion_fee", F.lit(0.75)))):
+        rows.coalesce(1).write.parquet(f"{workdir}/{month}")
+        os.makedirs(folder, exist_ok=True)
+        os.link(glob.glob(f"{workdir}/{month}/*.parquet")[0], f"{folder}/yellow_tripdata_{month}.parquet")
+    got = read_raw_trips(spark, folder, YELLOW).groupBy("file_month").agg(F.count("*"), F.sum("cbd_congestion_fee"), F.sum("passenger_count")).collect()
+    count, people = raw.count(), raw.agg(F.sum("passenger_count")).first()[0]
+    assert {tuple(r) for r in got} == {("2024-11", count, None, people), ("2025-11", count, 0.75 * count, people)}
