@@ -176,7 +176,7 @@ def find_personal_data(docs: DataFrame, training_texts: int = 1000, carry: tuple
     """All personal data of every document: ``doc_id``, ``text`` with each span replaced by its kind, and ``spans``.
 
     A span has ``kind``, ``start`` and ``end`` in characters and ``base``, true if a
-    pattern found it; the field adds spans outside those and never changes them. It
+    pattern found it; the field adds spans outside those, each with a digit or @, and never changes them. It
     is fitted on at most ``training_texts`` texts holding a digit or @, chosen by a
     hash. NULL texts are empty; repeated rows give equal results. Columns named in
     ``carry`` are passed on.
@@ -193,7 +193,7 @@ def find_personal_data(docs: DataFrame, training_texts: int = 1000, carry: tuple
             texts, spans = [], []
             for text in batch["text"].to_pylist():
                 base = base_spans(text)
-                more = [s for words in stretches(text, base) for s in field.decode(text, words)] if _DIGIT.search(text) else []
+                more = [s for words in stretches(text, base) for s in field.decode(text, words) if _DIGIT.search(text, s[0], s[1])] if _DIGIT.search(text) else []
                 found = sorted([(*s, True) for s in base] + [(*s, False) for s in more], key=lambda s: (s[0], KINDS.index(s[2])))
                 parts, at = [], 0
                 for a, b, name, _ in found:
