@@ -34,6 +34,8 @@ from meterline.model import ALL_REVENUE, FLOW_COMPONENTS, SERVICES, Period
 # Columns every mart may read from a silver trip, shared by both services.
 TRIP_COLUMNS = (
     "pickup_datetime",
+    "payment_type",
+    "dropoff_location_id",
     "passenger_count",
     "trip_distance",
     "pickup_location_id",
