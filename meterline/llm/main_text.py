@@ -23,8 +23,8 @@ _MARKUP = re.compile(
     r"|<(/?)([a-z][a-z0-9]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?/a-z][^>]*(?:>|\Z)", re.I | re.S)
 _LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 CONTAINERS = frozenset("body main article section div td".split())
-LEFT_OUT = frozenset("nav header footer aside form button menu dialog figcaption head".split())
-BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tr th blockquote pre hr figure address details summary".split())
+LEFT_OUT = frozenset("nav header footer aside form button menu dialog head".split())
+BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tr th blockquote pre hr figure figcaption address details summary".split())
 # Words in a class, id or role that mark what is not the article.
 SIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|menu|nav\w*|breadcrumbs?|sidebar|footer|masthead|cookies?|consent|notice|alert|popup|modal"

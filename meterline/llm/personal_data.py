@@ -172,17 +172,17 @@ def train(texts: list[str], rounds: int = 4, rate: float = 0.2) -> Field:
     return field
 
 
-def find_personal_data(docs: DataFrame, training_texts: int = 1000, carry: tuple[str, ...] = ()) -> DataFrame:
+def find_personal_data(docs: DataFrame, training_texts: int = 1000, longest_text: int = 20_000, carry: tuple[str, ...] = ()) -> DataFrame:
     """All personal data of every document: ``doc_id``, ``text`` with each span replaced by its kind, and ``spans``.
 
     A span has ``kind``, ``start`` and ``end`` in characters and ``base``, true if a
     pattern found it; the field adds spans outside those, each with a digit or @, and never changes them. It
-    is fitted on at most ``training_texts`` texts holding a digit or @, chosen by a
-    hash. NULL texts are empty; repeated rows give equal results. Columns named in
+    is fitted on at most ``training_texts`` texts holding a digit or @, of at most
+    ``longest_text`` characters, chosen by a hash. NULL texts are empty; repeated rows give equal results. Columns named in
     ``carry`` are passed on.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), *carry)
-    sample = docs.filter(F.col("text").rlike("[0-9@]")).select(F.xxhash64("text").alias("hash"), F.substring("text", 1, 20_000).alias("text"))
+    sample = docs.filter((F.length("text") <= longest_text) & F.col("text").rlike("[0-9@]")).select(F.xxhash64("text").alias("hash"), "text")
     field = train([r["text"] for r in sample.orderBy("hash").limit(training_texts).collect()])
     weights = field.weights
 

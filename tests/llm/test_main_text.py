@@ -5,7 +5,7 @@ from meterline.llm.main_text import main_text
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t="</p>";</script></head><body>
 <header class="top">Head</header><nav><ul><li><a href="/a">Menu</a></li></ul></nav><div class="ad-7">Buy</div>
 <div class="content c{0}"><h1>Title {0}</h1><p>One  &amp;
- two<b>!</b><br><p title="a > b">{1}<div class="comments"><div>Nice post</div> more</div><form>Mail <input></form><p>End &lt;b&gt;</div>
+ two<b>!</b><br><p title="a > b">{1}<div class="comments"><div>Nice post</div> more</div><form>Mail <input></form><figure><figcaption>Caption</figcaption></figure><p>End &lt;b&gt;</div>
 <div class="side"><p>{2}</p></div><aside>Else</aside><footer>&copy; F</footer></body></html>"""
 
 
@@ -16,7 +16,7 @@ def test_host_paths(spark):
     rows += [(6, None, None, 1), (7, "b", "", 1), (8, "b", "no markup &am", 1), (9, "http://c.example", "<article>cut &amp; off</ar", 1), (None, "http://c.example", "<nav>only</nav>", 1)]
     got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string, host int")).collect()}
     for i in range(6):
-        assert got[i] == f"Title {i}\nOne & two!\n{'short' if i == 5 else long.strip()}\nEnd <b>"
+        assert got[i] == f"Title {i}\nOne & two!\n{'short' if i == 5 else long.strip()}\nCaption\nEnd <b>"
     assert (got[6], got[7], got[8], got[9], got[None]) == ("", "", "no markup &am", "cut & off", "")
 
 
