@@ -22,7 +22,7 @@ from meterline.llm.tables import id_and_text, stored
 MASKS = ("110110010111", "111001101011", "101011110011")
 SPAN = len(MASKS[0])
 AROUND = 24
-FILTER_BITS = 1 << 22
+FILTER_BITS = 1 << 25
 _WORD = re.compile(r"[^\W_]+")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -104,10 +104,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: int = 14, replaced:
     """
     items = stored(_rows(id_and_text(benchmark, doc_id="item_id"), None), "benchmark-seeds")
     # A filter of fixed size spares most documents' seeds the join; the join decides.
-    filled = items.selectExpr(f"seed & {FILTER_BITS - 1} as bit").groupBy(F.expr("cast(bit >> 6 as int)").alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("bits")).collect()
+    filled = items.selectExpr(f"seed & {FILTER_BITS - 1} as bit").groupBy(F.expr("cast(bit >> 6 as int)").alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("bits")).toArrow()
     known = np.zeros(FILTER_BITS >> 6, np.int64)
-    for row in filled:
-        known[row["word"]] = row["bits"]
+    known[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     known = known.view(np.uint64)
     hits = _rows(id_and_text(docs), known)
     pairs = hits.join(items.select("seed", F.col("id").alias("item_id"), F.col("around").alias("item_around")), "seed")
