@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.llm.tables import about
+
 KINDS = ("email", "ip", "card", "phone", "secret")
 PATTERNS = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
@@ -177,13 +179,14 @@ def find_personal_data(docs: DataFrame, training_texts: int = 1000, longest_text
 
     A span has ``kind``, ``start`` and ``end`` in characters and ``base``, true if a
     pattern found it; the field adds spans outside those, each with a digit or @, and never changes them. It
-    is fitted on at most ``training_texts`` texts holding a digit or @, of at most
+    is fitted on about ``training_texts`` texts holding a digit or @, of at most
     ``longest_text`` characters, chosen by a hash. NULL texts are empty; repeated rows give equal results. Columns named in
     ``carry`` are passed on.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), *carry)
-    sample = docs.filter((F.length("text") <= longest_text) & F.col("text").rlike("[0-9@]")).select(F.xxhash64("text").alias("hash"), "text")
-    field = train([r["text"] for r in sample.orderBy("hash").limit(training_texts).collect()])
+    usable = docs.select("doc_id", "text").filter((F.length("text") <= longest_text) & F.col("text").rlike("[0-9@]"))
+    sample = about(usable, training_texts, usable.count()).select("text").collect()
+    field = train(sorted(r["text"] for r in sample))
     weights = field.weights
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

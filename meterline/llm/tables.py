@@ -29,6 +29,15 @@ def id_and_text(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
 
+def about(rows: DataFrame, most: int, total: int) -> DataFrame:
+    """About ``most`` of ``total`` rows of ``doc_id`` and ``text``, chosen by a hash; all if there are no more.
+
+    Each task keeps its own share, so what is kept does not grow with the number of tasks.
+    """
+    part = F.pmod(F.xxhash64(F.lit("sample"), "doc_id", "text"), F.lit(1 << 40))
+    return rows.filter(part < (most << 40) // total) if total > most else rows
+
+
 def text_bytes(docs: DataFrame, text: str = "text") -> int:
     """Bytes of all texts, to choose how many parts a job is dealt into."""
     return docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
