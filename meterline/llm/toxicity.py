@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.tables import id_and_text, stored
+from meterline.llm.tables import about, id_and_text, stored
 
 # A lead that always compresses, so that no window is too short to be compressed at all.
 _LEAD = b"\0" * 64
@@ -122,7 +122,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, calibration_rows: int = 2
     """Score every document from 0 to 1 for toxicity (``doc_id``, ``score``).
 
     ``labels`` (``doc_id``, ``toxic`` 0 or 1) are the rows to learn from: two thirds fill
-    the dictionaries, at most ``calibration_rows`` of the rest, chosen by a hash of the
+    the dictionaries, about ``calibration_rows`` of the rest, chosen by a hash of the
     id, calibrate. Only the text is scored. NULL texts are empty and score like any
     text without hits; without labels of both kinds every score is 0.
     """
@@ -130,14 +130,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, calibration_rows: int = 2
     labels = labels.filter("toxic in (0, 1)").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
     # Few enough labels go to the texts; otherwise the texts are shuffled.
     labels = stored(labels, "labels")
-    known = docs.join(F.broadcast(labels) if labels.count() <= BROADCAST_LABELS else labels, "doc_id")
+    count = labels.count()
+    known = docs.join(F.broadcast(labels) if count <= BROADCAST_LABELS else labels, "doc_id")
     fold = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("fold")), F.lit(3))
     toxic, ordinary = dictionaries(known.filter(fold > 0).select("text", "toxic"))
     if not toxic:
         return docs.select("doc_id", F.lit(0.0).alias("score"))
-    held = known.filter(fold == 0).select("doc_id", "toxic", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(calibration_rows)
-    marks = held.select("doc_id", "toxic")
-    rows = count_hits(held.select("doc_id", "text"), toxic, ordinary).join(marks, "doc_id").select("words", "hits", "toxic").collect()
+    held = about(known.filter(fold == 0), calibration_rows, count // 3)
+    rows = count_hits(held.select("doc_id", "text"), toxic, ordinary).join(labels, "doc_id").select("words", "hits", "toxic").collect()
     if not rows:
         return docs.select("doc_id", F.lit(0.0).alias("score"))
     gain, densities, shares = calibrate(rows)
