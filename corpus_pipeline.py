@@ -15,8 +15,13 @@ from meterline.llm.tables import stored, table
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose id is not in ``ids``; documents without an id stay."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents whose id is not in ``ids``; documents without an id stay.
+
+    The written ids have a known size: Spark sends them to the texts while they are
+    small and shuffles the texts only beyond its broadcast limit.
+    """
+    gone = stored(ids.select("doc_id").distinct(), "left-out")
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
