@@ -161,64 +161,93 @@ def quality_check_failures(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- marts for one run period ---------------------------------------------------
+# A mart job stores its rows under ``warehouse`` (a fresh folder if none is given)
+# and returns them as the stored mart holds them.
 
 
-def daily_distribution_mart(spark: SparkSession, root: str, period: Period = RUN_PERIOD) -> DataFrame:
-    return marts.daily_distribution(TripData(spark, root).trips(), Scope.incremental(period))
+def _load_month(spark: SparkSession, rows: DataFrame, mart: str, period: Period, warehouse: str | None) -> DataFrame:
+    """Replace the mart's rows by key, keep its other rows, and return the stored month."""
+    stored = Warehouse(spark, warehouse or new_work_dir(spark, mart))
+    stored.delete_insert(rows, mart)
+    return stored.read_table(mart, [period.label])
 
 
-def hourly_distribution_mart(spark: SparkSession, root: str, period: Period = RUN_PERIOD) -> DataFrame:
-    return marts.hourly_distribution(TripData(spark, root).trips(), Scope.incremental(period))
+def _replace_mart(spark: SparkSession, rows: DataFrame, mart: str, warehouse: str | None) -> DataFrame:
+    """Replace the whole stored mart and return it."""
+    stored = Warehouse(spark, warehouse or new_work_dir(spark, mart))
+    stored.write_full(rows, mart)
+    return stored.read_table(mart)
 
 
-def monthly_revenue_mart(spark: SparkSession, root: str, period: Period = RUN_PERIOD) -> DataFrame:
-    return marts.monthly_revenue(TripData(spark, root).trips(), Scope.incremental(period))
+def daily_distribution_mart(spark: SparkSession, root: str, period: Period = RUN_PERIOD, warehouse: str | None = None) -> DataFrame:
+    rows = marts.daily_distribution(TripData(spark, root).trips(), Scope.incremental(period))
+    return _load_month(spark, rows, "fct_daily_distribution", period, warehouse)
 
 
-def geo_distribution_mart(spark: SparkSession, root: str, period: Period = RUN_PERIOD) -> DataFrame:
+def hourly_distribution_mart(spark: SparkSession, root: str, period: Period = RUN_PERIOD, warehouse: str | None = None) -> DataFrame:
+    rows = marts.hourly_distribution(TripData(spark, root).trips(), Scope.incremental(period))
+    return _load_month(spark, rows, "fct_hourly_distribution", period, warehouse)
+
+
+def monthly_revenue_mart(spark: SparkSession, root: str, period: Period = RUN_PERIOD, warehouse: str | None = None) -> DataFrame:
+    rows = marts.monthly_revenue(TripData(spark, root).trips(), Scope.incremental(period))
+    return _load_month(spark, rows, "fct_monthly_revenue", period, warehouse)
+
+
+def geo_distribution_mart(spark: SparkSession, root: str, period: Period = RUN_PERIOD, warehouse: str | None = None) -> DataFrame:
     data = TripData(spark, root)
-    return marts.geo_distribution(data.trips(), data.zones(), Scope.incremental(period))
+    rows = marts.geo_distribution(data.trips(), data.zones(), Scope.incremental(period))
+    return _load_month(spark, rows, "fct_geo_distribution", period, warehouse)
 
 
-def revenue_flow_mart(spark: SparkSession, root: str, period: Period = RUN_PERIOD) -> DataFrame:
-    return marts.revenue_flow(TripData(spark, root).trips(), Scope.incremental(period))
+def revenue_flow_mart(spark: SparkSession, root: str, period: Period = RUN_PERIOD, warehouse: str | None = None) -> DataFrame:
+    rows = marts.revenue_flow(TripData(spark, root).trips(), Scope.incremental(period))
+    return _load_month(spark, rows, "fct_revenue_flow", period, warehouse)
 
 
-def monthly_revenue_full_refresh(spark: SparkSession, root: str, period: Period = RUN_PERIOD) -> DataFrame:
-    return marts.monthly_revenue(TripData(spark, root).trips(), Scope.full(period))
+def monthly_revenue_full_refresh(spark: SparkSession, root: str, period: Period = RUN_PERIOD, warehouse: str | None = None) -> DataFrame:
+    rows = marts.monthly_revenue(TripData(spark, root).trips(), Scope.full(period))
+    return _replace_mart(spark, rows, "fct_monthly_revenue", warehouse)
 
 
-def geo_distribution_full_refresh(spark: SparkSession, root: str, period: Period = RUN_PERIOD) -> DataFrame:
+def geo_distribution_full_refresh(spark: SparkSession, root: str, period: Period = RUN_PERIOD, warehouse: str | None = None) -> DataFrame:
     data = TripData(spark, root)
-    return marts.geo_distribution(data.trips(), data.zones(), Scope.full(period))
+    rows = marts.geo_distribution(data.trips(), data.zones(), Scope.full(period))
+    return _replace_mart(spark, rows, "fct_geo_distribution", warehouse)
 
 
-def revenue_flow_full_refresh(spark: SparkSession, root: str, period: Period = RUN_PERIOD) -> DataFrame:
-    return marts.revenue_flow(TripData(spark, root).trips(), Scope.full(period))
+def revenue_flow_full_refresh(spark: SparkSession, root: str, period: Period = RUN_PERIOD, warehouse: str | None = None) -> DataFrame:
+    rows = marts.revenue_flow(TripData(spark, root).trips(), Scope.full(period))
+    return _replace_mart(spark, rows, "fct_revenue_flow", warehouse)
 
 
 # -- marts over the whole history -----------------------------------------------
 
 
-def daily_distribution_history(spark: SparkSession, root: str) -> DataFrame:
-    return marts.daily_distribution(TripData(spark, root).trips(), Scope.history())
+def daily_distribution_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    rows = marts.daily_distribution(TripData(spark, root).trips(), Scope.history())
+    return _replace_mart(spark, rows, "fct_daily_distribution", warehouse)
 
 
-def hourly_distribution_history(spark: SparkSession, root: str) -> DataFrame:
-    return marts.hourly_distribution(TripData(spark, root).trips(), Scope.history())
+def hourly_distribution_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    rows = marts.hourly_distribution(TripData(spark, root).trips(), Scope.history())
+    return _replace_mart(spark, rows, "fct_hourly_distribution", warehouse)
 
 
-def monthly_revenue_history(spark: SparkSession, root: str) -> DataFrame:
-    return marts.monthly_revenue(TripData(spark, root).trips(), Scope.history())
+def monthly_revenue_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    rows = marts.monthly_revenue(TripData(spark, root).trips(), Scope.history())
+    return _replace_mart(spark, rows, "fct_monthly_revenue", warehouse)
 
 
-def geo_distribution_history(spark: SparkSession, root: str) -> DataFrame:
+def geo_distribution_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     data = TripData(spark, root)
-    return marts.geo_distribution(data.trips(), data.zones(), Scope.history())
+    rows = marts.geo_distribution(data.trips(), data.zones(), Scope.history())
+    return _replace_mart(spark, rows, "fct_geo_distribution", warehouse)
 
 
-def revenue_flow_history(spark: SparkSession, root: str) -> DataFrame:
-    return marts.revenue_flow(TripData(spark, root).trips(), Scope.history())
+def revenue_flow_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    rows = marts.revenue_flow(TripData(spark, root).trips(), Scope.history())
+    return _replace_mart(spark, rows, "fct_revenue_flow", warehouse)
 
 
 def fee_totals(spark: SparkSession, root: str) -> DataFrame:

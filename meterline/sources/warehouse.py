@@ -131,9 +131,9 @@ class Warehouse:
         for staging in self._pending(name):  # what a stopped load left is older than this table
             write_text(self.spark, f"{staging}/_applied", "")
         try:
-            df.withColumn(PARTITION_COLUMN, spec.month_of()).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(
-                self.path(name)
-            )
+            by_month(df.withColumn(PARTITION_COLUMN, spec.month_of())).write.mode("overwrite").partitionBy(
+                PARTITION_COLUMN
+            ).parquet(self.path(name))
             self._save_schema(name, df.schema)
         finally:
             release_pinned()
@@ -168,7 +168,7 @@ class Warehouse:
             cond = reduce(lambda a, b: a & b, [stored[k].eqNullSafe(batch_keys[k]) for k in keys])
             kept = stored.join(batch_keys, cond, "left_anti")
             merged = append_new_columns(kept, _with_columns(staged, new_cols + [PARTITION_COLUMN], stored))
-            merged.select(*new_cols, PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(f"{staging}/merged")
+            by_month(merged.select(*new_cols, PARTITION_COLUMN)).write.partitionBy(PARTITION_COLUMN).parquet(f"{staging}/merged")
             write_text(self.spark, f"{staging}/_ready", new_schema.json())
         except Exception:
             # The table is untouched until the merged copy is ready, so this run's staging can go.
@@ -261,6 +261,14 @@ def _month_filter(months: Sequence[str | None]) -> Column:
     return cond
 
 
+def by_month(df: DataFrame) -> DataFrame:
+    """Gather each month in few tasks before a partitioned write, so files don't grow with tasks x months.
+
+    Spark splits a month that is too large for one task and merges small ones.
+    """
+    return df.hint("rebalance", F.col(PARTITION_COLUMN))
+
+
 def append_new_columns(old: DataFrame, new: DataFrame) -> DataFrame:
     """Stack ``new`` under ``old``: old columns first in their order, the batch's new columns appended.
 

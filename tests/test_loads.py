@@ -12,6 +12,7 @@ from meterline.model import GREEN, YELLOW, Period
 from meterline.operators import marts
 from meterline.operators.cleaning import silver_batch, silver_history
 from meterline.operators.marts import Scope
+from meterline.plans import jobs
 from meterline.plans.pipeline import Pipeline
 from meterline.sources.warehouse import Warehouse
 from tests import golden
@@ -181,3 +182,29 @@ def test_load_after_an_interrupted_one_neither_loses_nor_reverts_trips(spark, wo
             wh.replace_by_key(newer, "yellow_silver")
         assert wh.recover_interrupted() == []
         assert _rows(wh.read_table("yellow_silver")) == _rows(newer)
+
+
+def test_mart_jobs_replace_keys_in_a_given_warehouse(spark, workdir):
+    src = golden.write_tables(spark, f"{workdir}/src")
+    wh = Warehouse(spark, f"{workdir}/marts")
+    loaded = _rows(jobs.daily_distribution_mart(spark, src, P, wh.root))
+    # A stored day the job does not load, and a wrong count on one that it does.
+    table = wh.read_table("fct_daily_distribution")
+    wrong = table.limit(1).withColumn("total_trips", F.lit(999).cast("long"))
+    other = wrong.withColumn("pickup_day", F.expr("TIMESTAMP_NTZ '2025-10-05 00:00:00'"))
+    wh.delete_insert(wrong.union(other), "fct_daily_distribution")
+    assert _rows(jobs.daily_distribution_mart(spark, src, P, wh.root)) == loaded
+    stored = wh.read_table("fct_daily_distribution")
+    assert [r["total_trips"] for r in stored.where("month(pickup_day) = 10").collect()] == [999]
+    assert stored.count() == len(loaded) + 1
+    # A full build leaves nothing of the old table.
+    history = jobs.daily_distribution_history(spark, src, wh.root)
+    assert history.where("total_trips = 999").count() == 0
+
+
+def test_months_are_gathered_before_a_partitioned_write(spark, workdir):
+    src = golden.write_tables(spark, f"{workdir}/src")
+    wh = Warehouse(spark, f"{workdir}/marts")
+    daily = jobs.daily_distribution_mart(spark, src, P).repartition(8)
+    wh.write_full(daily, "fct_daily_distribution")
+    assert len(glob.glob(f"{wh.root}/fct_daily_distribution/_month=2025-11/*.parquet")) == 1

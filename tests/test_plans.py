@@ -3,7 +3,9 @@
 import os
 
 from meterline.model import YELLOW, Period
+from meterline.operators import marts
 from meterline.operators.cleaning import silver_batch
+from meterline.operators.marts import Scope
 from meterline.plans import jobs
 from meterline.plans.data import TripData
 
@@ -34,7 +36,7 @@ def test_monthly_scan_pushes_filters_and_prunes_columns(spark, data_dir):
 
 def test_period_marts_push_the_pickup_range(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
-    plan = _plan(jobs.monthly_revenue_mart(spark, root))
+    plan = _plan(marts.monthly_revenue(TripData(spark, root).trips(), Scope.incremental(jobs.RUN_PERIOD)))
     assert "GreaterThanOrEqual(pickup_datetime,2025-11-01T00:00)" in plan
     assert "LessThan(pickup_datetime,2025-12-01T00:00)" in plan
     assert "GreaterThan(fare_amount,0.0)" in plan
