@@ -161,8 +161,9 @@ def quality_check_failures(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- marts for one run period ---------------------------------------------------
-# A mart job stores its rows under ``warehouse`` (a fresh folder if none is given)
-# and returns them as the stored mart holds them.
+# A mart job stores its rows and returns them as the stored mart holds them. A month
+# can be loaded into an existing ``warehouse``; whole marts go to a fresh folder, so
+# that no folder a caller names is ever emptied.
 
 
 def _load_month(spark: SparkSession, rows: DataFrame, mart: str, period: Period, warehouse: str | None) -> DataFrame:
@@ -172,9 +173,9 @@ def _load_month(spark: SparkSession, rows: DataFrame, mart: str, period: Period,
     return stored.read_table(mart, [period.label])
 
 
-def _replace_mart(spark: SparkSession, rows: DataFrame, mart: str, warehouse: str | None) -> DataFrame:
-    """Replace the whole stored mart and return it."""
-    stored = Warehouse(spark, warehouse or new_work_dir(spark, mart))
+def _whole_mart(spark: SparkSession, rows: DataFrame, mart: str) -> DataFrame:
+    """Store a whole mart and return it."""
+    stored = Warehouse(spark, new_work_dir(spark, mart))
     stored.write_full(rows, mart)
     return stored.read_table(mart)
 
@@ -205,49 +206,49 @@ def revenue_flow_mart(spark: SparkSession, root: str, period: Period = RUN_PERIO
     return _load_month(spark, rows, "fct_revenue_flow", period, warehouse)
 
 
-def monthly_revenue_full_refresh(spark: SparkSession, root: str, period: Period = RUN_PERIOD, warehouse: str | None = None) -> DataFrame:
+def monthly_revenue_full_refresh(spark: SparkSession, root: str, period: Period = RUN_PERIOD) -> DataFrame:
     rows = marts.monthly_revenue(TripData(spark, root).trips(), Scope.full(period))
-    return _replace_mart(spark, rows, "fct_monthly_revenue", warehouse)
+    return _whole_mart(spark, rows, "fct_monthly_revenue")
 
 
-def geo_distribution_full_refresh(spark: SparkSession, root: str, period: Period = RUN_PERIOD, warehouse: str | None = None) -> DataFrame:
+def geo_distribution_full_refresh(spark: SparkSession, root: str, period: Period = RUN_PERIOD) -> DataFrame:
     data = TripData(spark, root)
     rows = marts.geo_distribution(data.trips(), data.zones(), Scope.full(period))
-    return _replace_mart(spark, rows, "fct_geo_distribution", warehouse)
+    return _whole_mart(spark, rows, "fct_geo_distribution")
 
 
-def revenue_flow_full_refresh(spark: SparkSession, root: str, period: Period = RUN_PERIOD, warehouse: str | None = None) -> DataFrame:
+def revenue_flow_full_refresh(spark: SparkSession, root: str, period: Period = RUN_PERIOD) -> DataFrame:
     rows = marts.revenue_flow(TripData(spark, root).trips(), Scope.full(period))
-    return _replace_mart(spark, rows, "fct_revenue_flow", warehouse)
+    return _whole_mart(spark, rows, "fct_revenue_flow")
 
 
 # -- marts over the whole history -----------------------------------------------
 
 
-def daily_distribution_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def daily_distribution_history(spark: SparkSession, root: str) -> DataFrame:
     rows = marts.daily_distribution(TripData(spark, root).trips(), Scope.history())
-    return _replace_mart(spark, rows, "fct_daily_distribution", warehouse)
+    return _whole_mart(spark, rows, "fct_daily_distribution")
 
 
-def hourly_distribution_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def hourly_distribution_history(spark: SparkSession, root: str) -> DataFrame:
     rows = marts.hourly_distribution(TripData(spark, root).trips(), Scope.history())
-    return _replace_mart(spark, rows, "fct_hourly_distribution", warehouse)
+    return _whole_mart(spark, rows, "fct_hourly_distribution")
 
 
-def monthly_revenue_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def monthly_revenue_history(spark: SparkSession, root: str) -> DataFrame:
     rows = marts.monthly_revenue(TripData(spark, root).trips(), Scope.history())
-    return _replace_mart(spark, rows, "fct_monthly_revenue", warehouse)
+    return _whole_mart(spark, rows, "fct_monthly_revenue")
 
 
-def geo_distribution_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def geo_distribution_history(spark: SparkSession, root: str) -> DataFrame:
     data = TripData(spark, root)
     rows = marts.geo_distribution(data.trips(), data.zones(), Scope.history())
-    return _replace_mart(spark, rows, "fct_geo_distribution", warehouse)
+    return _whole_mart(spark, rows, "fct_geo_distribution")
 
 
-def revenue_flow_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def revenue_flow_history(spark: SparkSession, root: str) -> DataFrame:
     rows = marts.revenue_flow(TripData(spark, root).trips(), Scope.history())
-    return _replace_mart(spark, rows, "fct_revenue_flow", warehouse)
+    return _whole_mart(spark, rows, "fct_revenue_flow")
 
 
 def fee_totals(spark: SparkSession, root: str) -> DataFrame:

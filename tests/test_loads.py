@@ -197,9 +197,6 @@ def test_mart_jobs_replace_keys_in_a_given_warehouse(spark, workdir):
     stored = wh.read_table("fct_daily_distribution")
     assert [r["total_trips"] for r in stored.where("month(pickup_day) = 10").collect()] == [999]
     assert stored.count() == len(loaded) + 1
-    # A full build leaves nothing of the old table.
-    history = jobs.daily_distribution_history(spark, src, wh.root)
-    assert history.where("total_trips = 999").count() == 0
 
 
 def test_months_are_gathered_before_a_partitioned_write(spark, workdir):
