@@ -1,8 +1,9 @@
 """Main text of web pages by host consensus.
 
 Pages of a host share a template, so they should agree on where the article is.
-Each page scores its containers by the text they hold outside links and votes for
-the best one's path of tags and classes, with numbers taken out. The path with
+Each page scores its containers by the text they hold outside links, moves up from
+the best one to the container that also holds the headline and other sections, and
+votes for that one's path of tags and classes, with numbers taken out. The path with
 most votes on a host is then read on all its pages.
 """
 
@@ -22,9 +23,9 @@ _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|select)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?/a-z][^>]*(?:>|\Z)", re.I | re.S)
 _LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-CONTAINERS = frozenset("body main article section div td".split())
+CONTAINERS = frozenset("main article section div td".split())
 LEFT_OUT = frozenset("nav header footer aside form button menu dialog head".split())
-BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tr th blockquote pre hr figure figcaption address details summary".split())
+BLOCKS = CONTAINERS | frozenset("body p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tr th blockquote pre hr figure figcaption address details summary".split())
 # Words in a class, id or role that mark what is not the article.
 SIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|menu|nav\w*|breadcrumbs?|sidebar|footer|masthead|cookies?|consent|notice|alert|popup|modal"
@@ -74,23 +75,55 @@ def blocks(html: str) -> Iterator[tuple[str, str, int]]:
     yield from close()
 
 
-def votes(html: str) -> dict[str, float]:
-    """The page's best container and its score: text outside links, half of it also for the container around."""
+def _steps(path: str) -> list[str]:
+    return path.split("/") if path else []
+
+
+def _around(path: str, found: list[tuple[str, str, int]]) -> str:
+    """The outermost container around ``path`` that adds text outside links: a headline, a lead or more sections.
+
+    Side by side at the top of a page, a ``div`` or table cell is another column and adds nothing.
+    """
+    steps = _steps(path)
+    depth = len(steps)
+    for other in {q for q, text, linked in found if len(text) > 2 * linked}:
+        theirs = _steps(other)
+        shared = next((i for i, (a, b) in enumerate(zip(steps, theirs)) if a != b), min(len(steps), len(theirs)))
+        if shared or not theirs or theirs[0].split(".")[0] not in ("div", "td"):
+            depth = min(depth, shared)
+    return "/".join(steps[:depth])
+
+
+def _best(found: list[tuple[str, str, int]]) -> tuple[str, float] | None:
+    """The article's container and its score: text outside links, half of it also for the container around."""
     score: dict[str, float] = {}
-    for path, text, linked in blocks(html):
-        value = len(text) - 2.0 * linked
+    for path, text, linked in found:
+        steps, value = _steps(path), len(text) - 2.0 * linked
         while value >= 1:
+            path = "/".join(steps)
             score[path] = score.get(path, 0) + value
-            path, value = path.rpartition("/")[0], value / 2
+            if not steps:
+                break
+            value /= 2
+            steps.pop()
     best = max(sorted(score), key=score.get, default=None)
-    return {} if best is None else {best: score[best]}
+    return None if best is None else (_around(best, found), score[best])
+
+
+def votes(html: str) -> dict[str, float]:
+    """The container of the page's article and its score."""
+    best = _best(list(blocks(html)))
+    return dict([best]) if best else {}
 
 
 def read(html: str, path: str | None) -> str:
-    """The blocks inside ``path``, or inside the page's own best container if it has none there."""
+    """The article in or around ``path``, or in the page's own best container if it has no text there."""
     found = list(blocks(html))
-    inside = lambda p: [t for q, t, _ in found if q == p or q.startswith(p + "/")]
-    return "\n".join((path is not None and inside(path)) or [t for p in votes(html) for t in inside(p)])
+    inside = lambda p: [t for q, t, _ in found if not p or q == p or q.startswith(p + "/")]
+    if path is not None and inside(path):
+        return "\n".join(inside(_around(path, found)))
+    best = _best(found)
+    return "\n".join(inside(best[0])) if best else ""
 
 
 def main_text(pages: DataFrame) -> DataFrame:

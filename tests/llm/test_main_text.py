@@ -1,6 +1,8 @@
 """Main text of invented pages."""
 
-from meterline.llm.main_text import main_text
+import pytest
+
+from meterline.llm.main_text import main_text, read, votes
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t="</p>";</script></head><body>
 <header class="top">Head</header><nav><ul><li><a href="/a">Menu</a></li></ul></nav><div class="ad-7">Buy</div>
@@ -22,3 +24,18 @@ def test_host_paths(spark):
 
 def test_no_pages(spark):
     assert main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+LONG = "word " * 40
+
+
+@pytest.mark.parametrize("html, want", [
+    (f'<article><h1>Title</h1><div class="body"><p>{LONG}</div></article><footer>F</footer>', ["Title", LONG]),
+    (f'<article><h1>Title</h1><div class="a"><div class="b"><p>{LONG}</div></div></article>', ["Title", LONG]),
+    (f'<article><section class="intro">Lead text</section><section class="more">{LONG}</section></article>', ["Lead text", LONG]),
+    (f'<body><div class="post"><div class="intro">Lead text</div><div class="more">{LONG}</div></div><div class="column">Other</div>', ["Lead text", LONG]),
+    (f'<body><h1>Title</h1><div class="story">{LONG}</div></body>', ["Title", LONG]),
+])
+def test_headline_and_sections_around_the_longest_part(html, want):
+    (path,) = votes(html)
+    assert read(html, path) == read(html, None) == "\n".join(x.strip() for x in want)
