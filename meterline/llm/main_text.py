@@ -24,17 +24,21 @@ _MARKUP = re.compile(
     r"|<(/?)([a-z][a-z0-9]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?/a-z][^>]*(?:>|\Z)", re.I | re.S)
 _LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 CONTAINERS = frozenset("main article section div td".split())
-LEFT_OUT = frozenset("nav header footer aside form button menu dialog head".split())
+LEFT_OUT = frozenset("nav header footer aside form button menu dialog".split())
 BLOCKS = CONTAINERS | frozenset("body p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tr th blockquote pre hr figure figcaption address details summary".split())
-# Words in a class, id or role that mark what is not the article.
-SIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|menu|nav\w*|breadcrumbs?|sidebar|footer|masthead|cookies?|consent|notice|alert|popup|modal"
-    r"|comments?|replies|disqus|share|sharing|social|related|recommended|newsletter|subscribe|search|login)(?:$|[\s_-])", re.I)
+# Names in a class, id or role that mark what is not the article. Only whole names count: "no-sidebar" is no sidebar.
+_SIDE = (r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|menu|nav\w*|breadcrumbs?|sidebar|footer|masthead|cookies?|consent|notice|alert|popup|modal"
+         r"|comments?|replies|disqus|share|sharing|social|related|recommended|newsletter|subscribe|search|login|complementary|secondary|widgets?)")
+SIDE = re.compile(rf"(?<!\S)(?:(?:site|post|article|entry|top|bottom)[_-]+)?{_SIDE}(?:[_-]+(?:{_SIDE}|lists?|items?|box|area|block|links?|posts|articles|bar|buttons?|form|slot|\d+))*(?!\S)", re.I)
 
 
 def blocks(html: str) -> Iterator[tuple[str, str, int]]:
-    """(container path, text, characters in links) of each block outside menus, adverts and the like."""
-    path, skipped, links = [], [], 0  # open containers, open elements left out, depth of links
+    """(container path, text, characters in links) of each block outside menus, adverts and the like.
+
+    The path is empty for what lies in no container. An element whose end tag is
+    missing ends with the one around it.
+    """
+    names, path, links = [], [], 0  # open elements, their steps in the path (None where left out), depth of links
     text, linked, at = [], 0, 0
 
     def close() -> Iterator[tuple[str, str, int]]:
@@ -45,7 +49,7 @@ def blocks(html: str) -> Iterator[tuple[str, str, int]]:
 
     for tag in [*_MARKUP.finditer(html), None]:
         run = html[at : tag.start()] if tag else html[at:]
-        if run and not skipped:
+        if run and None not in path:
             text.append(run := unescape(run))
             linked += len(run) if links else 0
         if tag is None:
@@ -53,26 +57,25 @@ def blocks(html: str) -> Iterator[tuple[str, str, int]]:
         at, name = tag.end(), (tag[3] or "").lower()
         if not name:
             continue
-        if name == "br":
+        if name == "br" and None not in path:
             text.append(" ")
         elif name == "a":
             links = 0 if tag[2] else 1
-        if name in BLOCKS or name in LEFT_OUT:
+        if (name in BLOCKS or name in LEFT_OUT) and None not in path:
             yield from close()
-        if skipped:
-            if name == skipped[0]:
-                skipped = skipped[1:] if tag[2] else [name, *skipped]
-        elif tag[2]:
-            open_names = [p.split(".")[0] for p in path]
-            if name in open_names:
-                del path[len(path) - 1 - open_names[::-1].index(name) :]
-        elif name in LEFT_OUT or name in CONTAINERS:
+        if name not in LEFT_OUT and name not in CONTAINERS:
+            continue
+        if tag[2]:
+            if name in names:
+                last = len(names) - 1 - names[::-1].index(name)
+                del names[last:], path[last:]
+        else:
             label = " ".join(filter(None, (x for m in _LABEL.findall(tag[4]) for x in m)))
-            if name in LEFT_OUT or SIDE.search(label):
-                skipped = [name]
-            else:
-                path.append(".".join([name, *re.sub(r"\d+", "", label).split()]))
-    yield from close()
+            side = name in LEFT_OUT or (name not in ("main", "article") and SIDE.search(label))
+            names.append(name)
+            path.append(None if side else ".".join([name, *re.sub(r"[\d/]+", "", label).split()]))
+    if None not in path:
+        yield from close()
 
 
 def _steps(path: str) -> list[str]:

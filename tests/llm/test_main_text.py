@@ -39,3 +39,15 @@ LONG = "word " * 40
 def test_headline_and_sections_around_the_longest_part(html, want):
     (path,) = votes(html)
     assert read(html, path) == read(html, None) == "\n".join(x.strip() for x in want)
+
+
+@pytest.mark.parametrize("html", [
+    f'<body class="no-sidebar"><p>{LONG}</body>',
+    f'<body class="search"><article class="related">{LONG}</article></body>',
+    f'<div class="content with-sidebar"><p>{LONG}</p><div class="sidebar">Side</div><div id="post-comments">Nice</div></div>',
+    f"<html><head><title>T</title><meta charset=utf-8><body><p>{LONG}",
+    f"<head><title>T</title><p>{LONG}",
+    f"<div><nav>Menu</div><p>{LONG}",
+])
+def test_labels_and_missing_end_tags_do_not_empty_a_page(html):
+    assert read(html, None) == LONG.strip()
