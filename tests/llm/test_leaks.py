@@ -1,6 +1,7 @@
 """Leaked passages planted in invented texts."""
 
 import random
+from itertools import combinations
 
 from meterline.llm.leaks import find_leaks
 
@@ -33,3 +34,17 @@ def test_planted_passages(spark):
 def test_empty_tables(spark):
     docs, items = (spark.createDataFrame([], f"{n} long, text string") for n in ("doc_id", "item_id"))
     assert find_leaks(docs, items).count() == 0
+
+
+def test_any_two_of_fourteen_words_replaced(spark):
+    passage = [f"word{i}" for i in range(14)]
+    docs = [(n, " ".join(["before"] * 5 + ["other" if i in pair else w for i, w in enumerate(passage)] + ["after"] * 5)) for n, pair in enumerate(combinations(range(14), 2))]
+    got = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(1, " ".join(passage))], "item_id int, text string"))
+    assert {r.doc_id for r in got.collect()} == set(range(91))
+
+
+def test_short_items_match_as_a_whole(spark):
+    items = [(1, "What is the capital of Peru?"), (2, "one two three four five six seven eight nine ten eleven"), (3, "?"), (4, None)]
+    docs = [(1, "Q: what is the capital of Peru"), (2, "what is the capital of Chile"), (3, "zero " + items[1][1] + " twelve " * 20), (4, items[1][1].replace("six", "6")), (5, "Peru"), (6, "")]
+    got = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id int, text string"))
+    assert {tuple(r) for r in got.collect()} == {(1, 1, 1, 7), (3, 2, 1, 12)}
