@@ -125,8 +125,9 @@ def _grow(rows: DataFrame, cuts: dict[str, list[float]], most: int) -> list[Cond
 def learn_rules(labelled: DataFrame, precision: float = 0.95, most_rules: int = 12, most_conditions: int = 3, cuts: int = 24) -> list[list[Condition]]:
     """Learn rules for bad documents from rows of measures and ``quality`` (1 good, 0 bad).
 
-    Thresholds lie midway between neighbouring quantiles of a measure. Two thirds of the rows grow rules,
-    the rest prunes them; a rule below ``precision`` there ends the list. All
+    Thresholds lie midway between neighbouring quantiles of a measure, taken over all rows and over the
+    bad ones, there with ever smaller shares at both ends, so that rare kinds of bad documents get
+    thresholds too. Two thirds of the rows grow rules, the rest prunes them; a rule below ``precision`` there ends the list. All
     labelled rows count; only counts per threshold reach the driver. Without rows
     of both kinds the list is empty.
     """
@@ -135,10 +136,13 @@ def learn_rules(labelled: DataFrame, precision: float = 0.95, most_rules: int =
         (1 - F.col("quality")).alias("bad"), (F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0).alias("prunes"))
     rows = stored(rows, "labelled")
     shares = [(i + 0.5) / cuts for i in range(cuts)]
-    found = rows.agg(*(F.percentile_approx(m, shares, 10_000).alias(m) for m in MEASURES)).first()
-    if not found[0]:
+    ends = [0.5**i for i in range(cuts.bit_length() + 1, 14)]
+    bad_shares = sorted({0.0, *ends, *shares, *(1 - e for e in ends), 1.0})
+    found = rows.agg(*(F.percentile_approx(m, shares, 10_000).alias(m) for m in MEASURES),
+                     *(F.percentile_approx(F.when(F.col("bad") == 1, F.col(m)), bad_shares, 10_000).alias(f"bad_{m}") for m in MEASURES)).first()
+    if not found[0] or not found["bad_words"]:
         return []
-    values = {m: [(a + b) / 2 for a, b in pairwise(sorted(set(found[m])))] for m in MEASURES}
+    values = {m: [(a + b) / 2 for a, b in pairwise(sorted({*found[m], *found[f"bad_{m}"]}))] for m in MEASURES}
     values = {m: v for m, v in values.items() if v}
     rules: list[list[Condition]] = []
     while values and len(rules) < most_rules:

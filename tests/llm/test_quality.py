@@ -37,6 +37,17 @@ def test_learned_rules_reject_what_labels_call_bad(spark):
     assert all(got[i].base_failed and not got[i].kept for i in (700, 701, 702))
 
 
+def test_rare_junk_gets_a_rule(spark):
+    rng = random.Random(9)
+    # Of 3000 documents 1000 shout and 20 hold symbols, fewer than 1 in 48 of all and of the bad ones.
+    kind = lambda i: "symbols" if i % 150 == 0 else "shouts" if i % 3 == 1 else "good"
+    mark = {"symbols": "#", "shouts": "!", "good": "a"}
+    text = lambda i: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(1, 7))) + mark[kind(i)] for _ in range(60))
+    docs = spark.createDataFrame([(i, text(i)) for i in range(3000)], "doc_id long, text string")
+    got = quality.judge(docs, spark.createDataFrame([(i, int(kind(i) == "good")) for i in range(3000)], "doc_id long, quality int"))
+    assert {r.doc_id for r in got.filter("kept").collect()} == {i for i in range(3000) if kind(i) == "good"}
+
+
 def test_without_labels_only_the_base_counts(spark):
     docs = spark.createDataFrame([(1, " ".join(map(str, range(80)))), (2, "short")], "doc_id long, text string")
     got = quality.judge(docs, spark.createDataFrame([], "doc_id long, quality int"))
