@@ -21,7 +21,9 @@ from meterline.llm.tables import about, id_and_text, stored
 
 # A lead that always compresses, so that no window is too short to be compressed at all.
 _LEAD = b"\0" * 64
-GAINS = range(3, 10)
+GAINS = range(2, 10)
+# Characters of the beginnings of words that the toxic dictionary may hold.
+STEMS = (4, 5, 6, 7, 8, 12)
 BROADCAST_LABELS = 2_000_000
 
 
@@ -37,11 +39,22 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), lambda w: w != "")
 
 
+def one_of_each(labelled: DataFrame) -> DataFrame:
+    """(doc_id, toxic) of one text of each group of near copies, which would make chance words look telling.
+
+    Copies nearly always share the lowest hash of all their runs of three words.
+    """
+    runs = F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - 3, F.lit(0))), lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)))
+    marked = labelled.select("doc_id", "toxic", _words(F.col("text")).alias("words")).select("doc_id", "toxic", F.array_min(runs).alias("mark"))
+    return marked.groupBy("mark", "toxic").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "toxic")
+
+
 def dictionaries(labelled: DataFrame, toxic_size: int = 300, ordinary_size: int = 3000) -> tuple[list[bytes], list[bytes]]:
-    """What to fill the dictionaries with, from all rows of ``text`` and ``toxic``.
+    """What to fill the dictionaries with, the most telling first, from all rows of ``text`` and ``toxic``.
 
-    The toxic one gets the character sequences that stand out most in toxic texts,
-    the ordinary one the words most ordinary texts have.
+    All words count, by the texts that hold them. The toxic dictionary gets up to ``toxic_size``
+    words and beginnings of words that stand out most in toxic texts, the ordinary one the
+    ``ordinary_size`` words most ordinary texts have.
     """
     counts = labelled.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     toxic, ordinary = (float(n or 0) for n in counts)
@@ -51,21 +64,18 @@ def dictionaries(labelled: DataFrame, toxic_size: int = 300, ordinary_size: int
         F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     words = stored(words, "labelled-words")
     usual = [r["word"] for r in words.orderBy(F.desc("good"), "word").limit(ordinary_size).collect()]
-    # Only parts of words that toxic texts have can stand out there.
-    spaced = F.concat(F.lit(" "), F.substring("word", 1, 40))
-    parts = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(5), F.lit(12)), lambda size: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(spaced) - size + 1, F.lit(1))), lambda i: F.substring(spaced, i, size)))))
+    stems = F.array_distinct(F.array(*(F.substring("word", 1, n) for n in STEMS)))
     bad, good = F.sum("bad") / toxic, F.sum("good") / ordinary
     found = (
-        words.select("bad", "good", F.explode(parts).alias("part")).filter(F.length("part") >= 5).groupBy("part")
-        .agg(F.sum("bad").alias("seen"), ((bad - good) / F.sqrt(bad / toxic + good / ordinary)).alias("score"), (bad / (bad + good)).alias("share"))
-        .filter("seen >= 4 and share > 0.9 and score > 3").orderBy(F.desc("score"), "part").limit(20 * toxic_size).collect()
+        words.filter(F.length("word") >= STEMS[0]).select("bad", "good", F.explode(stems).alias("stem")).groupBy("stem")
+        .agg(F.sum("bad").alias("seen"), F.round((bad - good) / F.sqrt(bad / toxic + good / ordinary), 1).alias("score"), (bad / (bad + good)).alias("share"))
+        .filter("seen >= 3 and share > 0.9 and score > 2.5").orderBy(F.desc("score"), F.desc(F.length("stem")), "stem").limit(20 * toxic_size).collect()
     )
     telling: list[str] = []
     for row in found:
-        if len(telling) < toxic_size and not any(row["part"] in other for other in telling):
-            telling.append(row["part"])
-    return [p.encode() for p in telling], [f" {w}".encode() for w in usual]
+        if len(telling) < toxic_size and not any(row["stem"] in other for other in telling):
+            telling.append(row["stem"])
+    return [f" {w}".encode() for w in telling], [f" {w}".encode() for w in usual]
 
 
 def count_hits(docs: DataFrame, toxic: list[bytes], ordinary: list[bytes]) -> DataFrame:
@@ -122,7 +132,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, calibration_rows: int = 2
     """Score every document from 0 to 1 for toxicity (``doc_id``, ``score``).
 
     ``labels`` (``doc_id``, ``toxic`` 0 or 1) are the rows to learn from: two thirds fill
-    the dictionaries, about ``calibration_rows`` of the rest, chosen by a hash of the
+    the dictionaries, with words of any length by their first 12 characters, about ``calibration_rows`` of the rest, chosen by a hash of the
     id, calibrate. Only the text is scored. NULL texts are empty and score like any
     text without hits; without labels of both kinds every score is 0.
     """
@@ -131,9 +141,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, calibration_rows: int = 2
     # Few enough labels go to the texts; otherwise the texts are shuffled.
     labels = stored(labels, "labels")
     count = labels.count()
-    known = docs.join(F.broadcast(labels) if count <= BROADCAST_LABELS else labels, "doc_id")
+    with_text = lambda rows: docs.join(F.broadcast(rows) if count <= BROADCAST_LABELS else rows, "doc_id")
+    known = with_text(labels)
     fold = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("fold")), F.lit(3))
-    toxic, ordinary = dictionaries(known.filter(fold > 0).select("text", "toxic"))
+    toxic, ordinary = dictionaries(with_text(stored(one_of_each(known.filter(fold > 0)), "texts-to-learn-from")).select("text", "toxic"))
     if not toxic:
         return docs.select("doc_id", F.lit(0.0).alias("score"))
     held = about(known.filter(fold == 0), calibration_rows, count // 3)
