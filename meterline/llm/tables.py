@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.session import new_work_dir
@@ -29,6 +29,19 @@ def id_and_text(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
 
+def in_order(rows: DataFrame, *order: str, name: str = "in-order") -> DataFrame:
+    """``rows``, stored, with their ``position`` in ascending ``order`` (from 0; NULLs first).
+
+    Each task sorts one range of the keys; only the sizes of the ranges are added up in one place.
+    """
+    placed = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()), name)
+    sizes = placed.groupBy(F.shiftright("_at", 33).alias("_range")).agg(F.count("*").alias("_size"))
+    before = sizes.select("_range", (F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")).alias("_before"))
+    # One row for each task that wrote a range.
+    placed = placed.withColumn("_range", F.shiftright("_at", 33)).join(F.broadcast(before), "_range")
+    return placed.withColumn("position", F.col("_before") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))).drop("_range", "_at", "_before")
+
+
 def about(rows: DataFrame, most: int, total: int) -> DataFrame:
     """About ``most`` of ``total`` rows of ``doc_id`` and ``text``, chosen by a hash; all if there are no more.
 
