@@ -19,32 +19,29 @@ def ts(month: int, day: int, hour: int, minute: int = 0, year: int = 2025) -> dt
 
 # (name, vendor, pickup, dropoff, PU, DO, passengers, distance, fare, tip, total)
 YELLOW_ROWS = [
-    ("y1", 1, ts(11, 3, 8), ts(11, 3, 8, 20), 132, 161, 1, 10.0, 40.0, 8.0, 50.0),
-    ("y2", 1, ts(11, 3, 8), ts(11, 3, 8, 20), 132, 161, 1, 10.0, -40.0, -8.0, -50.0),
-    ("y3", 2, ts(11, 3, 8, 30), ts(11, 3, 8, 55), 132, 161, 2, 6.0, 50.0, 0.0, 52.0),
-    ("y4", 2, ts(11, 3, 17), ts(11, 3, 17, 30), 132, 161, 0, 0.0, 30.0, 6.0, 38.0),
-    ("y5", 6, ts(11, 4, 23), ts(11, 4, 23, 10), 4, 7, None, None, 0.0, 0.0, 2.0),
-    ("y6", 9, ts(10, 31, 23, 50), ts(11, 1, 0, 10), 161, 4, 3, 2.0, 10.0, 2.0, 14.0),
-    ("y7", None, ts(11, 5, 12), ts(11, 5, 12, 10), 4, 4, 1, 1.0, 5.0, 0.0, 7.0),
-    ("y8", 1, ts(9, 1, 12), ts(9, 1, 12, 10), 4, 4, 1, 1.0, 5.0, 0.0, 7.0),
-    ("y9", 7, ts(11, 5, 12), ts(11, 5, 12, 10), 999, 4, 11, -1.0, -20.0, 0.0, -22.0),
+    ("y1", 1, ts(11, 3, 8), ts(11, 3, 8, 20), 31, 32, 1, 10.0, 40.0, 8.0, 50.0),
+    ("y2", 1, ts(11, 3, 8), ts(11, 3, 8, 20), 31, 32, 1, 10.0, -40.0, -8.0, -50.0),
+    ("y3", 2, ts(11, 3, 8, 30), ts(11, 3, 8, 55), 31, 32, 2, 6.0, 50.0, 0.0, 52.0),
+    ("y4", 2, ts(11, 3, 17), ts(11, 3, 17, 30), 31, 32, 0, 0.0, 30.0, 6.0, 38.0),
+    ("y5", 6, ts(11, 4, 23), ts(11, 4, 23, 10), 33, 34, None, None, 0.0, 0.0, 2.0),
+    ("y6", 9, ts(10, 31, 23, 50), ts(11, 1, 0, 10), 32, 33, 3, 2.0, 10.0, 2.0, 14.0),
+    ("y7", None, ts(11, 5, 12), ts(11, 5, 12, 10), 33, 33, 1, 1.0, 5.0, 0.0, 7.0),
+    ("y8", 1, ts(9, 1, 12), ts(9, 1, 12, 10), 33, 33, 1, 1.0, 5.0, 0.0, 7.0),
+    ("y9", 7, ts(11, 5, 12), ts(11, 5, 12, 10), 999, 33, 11, -1.0, -20.0, 0.0, -22.0),
 ]
 GREEN_ROWS = [
-    ("g1", 2, ts(11, 3, 6), ts(11, 3, 6, 10), 74, 75, 1, 0.0, 8.0, 1.0, 11.0),
+    ("g1", 2, ts(11, 3, 6), ts(11, 3, 6, 10), 35, 35, 1, 0.0, 8.0, 1.0, 11.0),
 ]
 
+# Invented zones: those the trips above use, a name that two boroughs share, and zones outside the city.
 ZONES = [
-    (4, "Riverside", "Lantern Row", "Central Zone"),
-    (7, "Hillmark", "Mill Bend", "Outer Zone"),
-    (74, "Riverside", "Quarry Upper", "Outer Zone"),
-    (75, "Riverside", "Quarry Lower", "Outer Zone"),
-    (132, "Hillmark", "Gull Field", "Airports"),
-    (161, "Riverside", "Clock Square", "Central Zone"),
-    # A repeated zone name under another id, and the literal text N/A.
+    (31, "Saltmarsh", "Ropewalk", "Inner Zone"),
+    (32, "Saltmarsh", "Chapel Steps", "Inner Zone"),
+    (33, "Saltmarsh", "Fairground", "Edge Zone"),
+    (34, "Upper Dene", "Fairground", "Edge Zone"),
+    (35, "Upper Dene", "Balloon Meadow", "Edge Zone"),
     (264, "Unknown", "N/A", "N/A"),
-    (265, "N/A", "Beyond Town", "N/A"),
-    (56, "Hillmark", "Twin Elms", "Outer Zone"),
-    (57, "Hillmark", "Twin Elms", "Outer Zone"),
+    (265, "N/A", "Other Towns", "N/A"),
 ]
 
 

@@ -37,15 +37,15 @@ def test_silver_rows_and_imputation(silver):
     assert len(yrows) == 6
     assert len({r["trip_id"] for r in yrows}) == 6
     by = _by_pickup(yrows)
-    y4 = by[(dt.datetime(2025, 11, 3, 17), 132)]
+    y4 = by[(dt.datetime(2025, 11, 3, 17), 31)]
     assert (y4["imputed_passenger_count"], y4["imputed_trip_distance"]) == (2.0, Decimal("10.000"))
-    y5 = by[(dt.datetime(2025, 11, 4, 23), 4)]
+    y5 = by[(dt.datetime(2025, 11, 4, 23), 33)]
     assert (y5["imputed_passenger_count"], y5["imputed_trip_distance"]) == (2.0, Decimal("8.000"))
     y9 = by[(dt.datetime(2025, 11, 5, 12), 999)]
     assert (y9["imputed_passenger_count"], y9["imputed_trip_distance"]) == (11.0, Decimal("-1.000"))
     assert y9["fare_amount"] == 20.0 and y9["total_amount"] == 22.0
     assert y9["vendor"] == "Helix"
-    y6 = by[(dt.datetime(2025, 10, 31, 23, 50), 161)]
+    y6 = by[(dt.datetime(2025, 10, 31, 23, 50), 32)]
     assert y6["vendor"] == "Unknown Vendor"
     (g1,) = g.collect()
     assert (g1["imputed_passenger_count"], g1["imputed_trip_distance"]) == (1.0, Decimal("0.000"))
@@ -94,10 +94,10 @@ def test_monthly_revenue_mart(trips):
 def test_geo_mart(spark, trips):
     zones = project_zones(golden.zones(spark))
     inc = {(r["service_type"], r["location_id"]): r["total_trips"] for r in marts.geo_distribution(trips, zones, Scope.incremental(P)).collect()}
-    assert inc == {("Yellow", 132): 3, ("Yellow", 4): 1, ("Green", 74): 1}
+    assert inc == {("Yellow", 31): 3, ("Yellow", 33): 1, ("Green", 35): 1}
     full = marts.geo_distribution(trips, zones, Scope.full(P)).collect()
     stamped = {(r["service_type"], r["location_id"], r["revenue_year"], r["revenue_month"]): r["total_trips"] for r in full}
-    assert stamped[("Yellow", 161, 2025, 11)] == 1
+    assert stamped[("Yellow", 32, 2025, 11)] == 1
 
 
 def test_revenue_flow_mart(trips):
@@ -143,4 +143,4 @@ def test_medians_taken_before_dedup(spark):
     (g,) = global_medians(std, ["file_month"]).collect()
     assert (g["median_passengers"], g["median_distance"]) == (2.0, Decimal("8.000"))
     routes = {(r[1], r[2]): r[3] for r in route_median_distance(std, ["file_month"]).collect()}
-    assert routes[(132, 161)] == Decimal("10.000")
+    assert routes[(31, 32)] == Decimal("10.000")

@@ -81,7 +81,7 @@ def test_late_trip_lands_outside_the_run_month(spark, workdir):
     before = _rows(pipe.warehouse.read_table("fct_daily_distribution"))
     december = golden.yellow_raw(
         spark,
-        [("late", 1, dt.datetime(2025, 11, 30, 23, 55), dt.datetime(2025, 12, 1, 0, 5), 4, 4, 1, 1.0, 5.0, 0.0, 7.0)],
+        [("late", 1, dt.datetime(2025, 11, 30, 23, 55), dt.datetime(2025, 12, 1, 0, 5), 33, 33, 1, 1.0, 5.0, 0.0, 7.0)],
         file_month="2025-12",
     )
     golden.yellow_raw(spark).unionByName(december).write.mode("overwrite").parquet(f"{workdir}/src/yellow_tripdata.parquet")
@@ -95,13 +95,13 @@ def test_new_column_is_appended(spark, workdir):
     wh = Warehouse(spark, f"{workdir}/wh")
     stored = silver_batch(golden.yellow_raw(spark), YELLOW, P)
     wh.write_full(stored.drop("cbd_congestion_fee"), "yellow_silver")
-    batch = stored.where(F.col("pickup_location_id") == 132).withColumn("cbd_congestion_fee", F.lit(0.75))
+    batch = stored.where(F.col("pickup_location_id") == 31).withColumn("cbd_congestion_fee", F.lit(0.75))
     wh.replace_by_key(batch, "yellow_silver")
     out = wh.read_table("yellow_silver")
     assert out.columns[-1] == "cbd_congestion_fee"
     assert dict(out.dtypes)["trip_distance"] == "decimal(18,3)"
     fees = {r["pickup_location_id"]: r["cbd_congestion_fee"] for r in out.collect()}
-    assert fees[132] == 0.75 and fees[4] is None and out.count() == 6
+    assert fees[31] == 0.75 and fees[33] is None and out.count() == 6
 
 
 def test_month_without_green_still_has_ten_flow_rows(spark, workdir):
@@ -109,7 +109,7 @@ def test_month_without_green_still_has_ten_flow_rows(spark, workdir):
     pipe.run_month(P)
     dec = golden.yellow_raw(
         spark,
-        [("d1", 1, dt.datetime(2025, 12, 2, 9), dt.datetime(2025, 12, 2, 9, 20), 4, 4, 1, 1.0, 5.0, 0.0, 7.0)],
+        [("d1", 1, dt.datetime(2025, 12, 2, 9), dt.datetime(2025, 12, 2, 9, 20), 33, 33, 1, 1.0, 5.0, 0.0, 7.0)],
         file_month="2025-12",
     )
     golden.yellow_raw(spark).unionByName(dec).write.mode("overwrite").parquet(f"{workdir}/src/yellow_tripdata.parquet")
@@ -143,7 +143,7 @@ def test_month_by_month_equals_one_pass_history(spark, data_dir, workdir):
 def test_interrupted_overwrite_is_finished_on_recovery(spark, workdir, monkeypatch):
     wh = Warehouse(spark, f"{workdir}/wh")
     silver = silver_batch(golden.yellow_raw(spark), YELLOW, P)
-    wh.write_full(silver.where(F.col("pickup_location_id") != 132), "yellow_silver")
+    wh.write_full(silver.where(F.col("pickup_location_id") != 31), "yellow_silver")
     expected = _rows(silver)
 
     def stop(self, name, source):

@@ -54,24 +54,22 @@ def test_monthly_scan_reads_one_file_month(spark, workdir):
 
 def test_zone_csv_keeps_text_exactly(spark, workdir):
     path = f"{workdir}/zones.csv"
-    # A small zone file made up for the test, with CRLF line ends, quoted names, a shared name and N/A.
+    # Zones made up for the test: a comma, a slash and an apostrophe in names, a name used twice, and N/A as text.
     text = (
         '"LocationID","Borough","Zone","service_zone"\r\n'
-        '1,"Portside","Gull Field","Airports"\r\n'
-        '56,"Hillmark","Twin Elms","Outer Zone"\r\n'
-        '57,"Hillmark","Twin Elms","Outer Zone"\r\n'
-        '103,"Riverside","Miller\'s Isle/Heron Isle","Central Zone"\r\n'
+        '12,"Upper Dene","Kiln, Old Side","Edge Zone"\r\n'
+        '9,"Saltmarsh","Pilot\'s Row/Wharf","Inner Zone"\r\n'
         '264,"Unknown","N/A","N/A"\r\n'
-        '265,"N/A","Beyond Town","N/A"\r\n'
+        '40,"Saltmarsh","Fairground","Inner Zone"\r\n'
+        '41,"Upper Dene","Fairground","Edge Zone"\r\n'
     )
     with open(path, "w", newline="") as fh:
         fh.write(text)
     zones = load_zone_lookup(spark, path)
     assert_unique_zone_ids(zones)
     rows = {r["location_id"]: r for r in project_zones(zones).collect()}
-    assert rows[264]["zone"] == "N/A" and rows[265]["borough"] == "N/A" and rows[265]["service_zone"] == "N/A"
-    assert rows[56]["zone"] == rows[57]["zone"] == "Twin Elms"
-    assert rows[103]["zone"] == "Miller's Isle/Heron Isle"
+    assert {k: r["zone"] for k, r in rows.items()} == {12: "Kiln, Old Side", 9: "Pilot's Row/Wharf", 264: "N/A", 40: "Fairground", 41: "Fairground"}
+    assert rows[264]["service_zone"] == "N/A" and rows[41]["borough"] == "Upper Dene"
 
 
 def test_repeated_zone_id_fails(spark):
