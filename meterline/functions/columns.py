@@ -108,17 +108,6 @@ def distance_as_decimal(c: Column | str) -> Column:
     return _col(c).cast(DISTANCE_TYPE)
 
 
-def cast_measures(passengers: Column | str, distance: Column | str) -> tuple[Column, Column]:
-    """Passengers as int and distance as decimal(18,3)."""
-    return passengers_as_int(passengers), distance_as_decimal(distance)
-
-
-def positive_values(c: Column | str) -> Column:
-    """The value where it is above 0, else NULL (median inputs)."""
-    c = _col(c)
-    return F.when(c > 0, c)
-
-
 def impute_passengers(c: Column | str, median: Column) -> Column:
     """0 or NULL passengers become the batch median (which may itself be NULL), as double."""
     c = _col(c)
@@ -150,7 +139,8 @@ def pickup_day(ts: Column | str) -> Column:
 def month_label(ts: Column | str) -> Column:
     """``YYYY-MM`` of a zoneless timestamp, built from its year and month (no time zone involved); NULL stays NULL."""
     ts = _col(ts)
-    return F.when(ts.isNotNull(), F.format_string("%04d-%02d", F.year(ts), F.month(ts)))
+    month = F.month(ts)
+    return F.concat(F.lpad(F.year(ts).cast("string"), 4, "0"), F.when(month < 10, F.lit("-0")).otherwise(F.lit("-")), month.cast("string"))
 
 
 def month_start(year: Column | str, month: Column | str) -> Column:

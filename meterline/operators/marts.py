@@ -181,18 +181,15 @@ def pickup_zone_counts(trips: DataFrame, scope: Scope) -> DataFrame:
 
 
 def join_zones(counts: DataFrame, zones: DataFrame) -> DataFrame:
-    """Inner join of zone counts to zone names: unknown ids and zones without trips drop out.
-
-    The dimension is broadcast after a size check.
-    """
+    """Inner join of zone counts to zone names: unknown ids and zones without trips drop out."""
     return counts.join(zones.select("location_id", "borough", "zone"), "location_id", "inner")
 
 
 def geo_distribution(trips: DataFrame, zones: DataFrame, scope: Scope) -> DataFrame:
     """Pickups per named zone, service and period; ids missing from the zone table drop out.
 
-    ``zones`` has the mart column names (``project_zones``); it is a small
-    dimension, broadcast after a size check.
+    ``zones`` has the mart column names (``project_zones``). Both sides are small by then,
+    and Spark sends the zones to the counts if they are below its broadcast limit.
     """
     named = join_zones(pickup_zone_counts(trips, scope), zones)
     return named.select(
@@ -286,3 +283,13 @@ def payment_mix(trips: DataFrame) -> DataFrame:
         .groupBy("service_type", *period_columns(Scope.history(), "pickup_year", "pickup_month"), "payment_type")
         .agg(F.count(F.lit(1)).alias("total_trips"), *(exact_money_sum(c).alias(name) for name, c in money.items()))
     )
+
+
+# How each mart is built from tagged trips, zones and a scope.
+MARTS = {
+    "fct_daily_distribution": lambda trips, zones, scope: daily_distribution(trips, scope),
+    "fct_hourly_distribution": lambda trips, zones, scope: hourly_distribution(trips, scope),
+    "fct_monthly_revenue": lambda trips, zones, scope: monthly_revenue(trips, scope),
+    "fct_geo_distribution": geo_distribution,
+    "fct_revenue_flow": lambda trips, zones, scope: revenue_flow(trips, scope),
+}

@@ -3,7 +3,8 @@
 ``TripData(spark, root)`` reads ``yellow_tripdata``, ``green_tripdata`` and
 ``taxi_zones`` under ``root`` (each a Parquet file ``<name>.parquet`` or a
 folder ``<name>/``) and builds the silver tables and marts over the whole
-history. Everything is lazy; nothing is collected.
+history. Silver tables and history marts are stored once per application and
+version of the raw files; later jobs read them and write nothing.
 """
 
 from __future__ import annotations
@@ -13,14 +14,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.model import GREEN, SERVICES, YELLOW, ServiceSpec
+from meterline.model import GREEN, SERVICES, YELLOW, Period, ServiceSpec
 from meterline.operators import marts
-from meterline.operators.cleaning import silver_history
-from meterline.session import new_work_dir, path_exists, path_version, release_pinned
+from meterline.operators.cleaning import BATCH_KEY, silver_history
+from meterline.operators.marts import Scope
+from meterline.session import new_work_dir, path_exists, path_version
 from meterline.sources.trips import load_zone_lookup, project_zones, read_raw_trips
+from meterline.sources.warehouse import Warehouse, silver_table
 
-# Silver tables already built in this application, by (application, raw path, raw version, service).
-_SILVER: dict[tuple, DataFrame] = {}
+# Tables already stored by this application, by (application, table, paths and versions of the raw files).
+_STORED: dict[tuple, Warehouse] = {}
 
 
 class TripData:
@@ -45,26 +48,38 @@ class TripData:
         """The zone dimension under mart column names."""
         return project_zones(self.zones_raw())
 
-    def silver(self, spec: ServiceSpec) -> DataFrame:
-        """The service's silver table after every monthly file is loaded in order.
-
-        It is built once per application and version of the raw files and
-        written as Parquet under the shared checkpoint folder: later jobs read
-        only the columns they need instead of recomputing it, and the lineage
-        is cut so a lost executor never forces the deduplication to run again.
+    def _stored(self, table: str, sources: tuple[str, ...], build: Callable[[], DataFrame]) -> Warehouse:
+        """The warehouse holding ``table``, built from ``sources`` on first use under the shared checkpoint folder."""
+        paths = [self.table_path(name) for name in sources]
+        key = (self.spark.sparkContext.applicationId, table, *((p, path_version(self.spark, p)) for p in paths))
+        if key not in _STORED:
+            warehouse = Warehouse(self.spark, new_work_dir(self.spark, table))
+            warehouse.write_full(build(), table)
+            _STORED[key] = warehouse
+        return _STORED[key]
+
+    def supplied_silver(self, spec: ServiceSpec, period: Period | None = None) -> DataFrame:
+        """Silver trips with the ``file_month`` of the batch that supplied each, of all pickup months or one.
+
+        The table is stored by pickup month, so one month is one partition; the lineage is cut,
+        so a lost executor never forces the deduplication to run again.
         """
-        path = self.table_path(spec.table)
-        key = (self.spark.sparkContext.applicationId, path, path_version(self.spark, path), spec.key)
-        if key not in _SILVER:
-            target = new_work_dir(self.spark, f"{spec.key}-silver")
-            silver_history(self.raw(spec), spec).write.parquet(target)
-            release_pinned()
-            _SILVER[key] = self.spark.read.parquet(target)
-        return _SILVER[key]
-
-    def trips(self) -> DataFrame:
+        table = silver_table(spec.key)
+        stored = self._stored(table, (spec.table,), lambda: silver_history(self.raw(spec), spec, keep_batch_key=True))
+        return stored.read_table(table, [period.label] if period else None)
+
+    def silver(self, spec: ServiceSpec, period: Period | None = None) -> DataFrame:
+        """The service's silver table after every monthly file is loaded in order, or one pickup month of it."""
+        return self.supplied_silver(spec, period).drop(BATCH_KEY)
+
+    def trips(self, period: Period | None = None) -> DataFrame:
         """Silver trips of both services, tagged with ``service_type``."""
-        return marts.union_services(self.silver(YELLOW), self.silver(GREEN))
+        return marts.union_services(self.silver(YELLOW, period), self.silver(GREEN, period))
+
+    def mart(self, name: str) -> DataFrame:
+        """A mart over the whole history, as it stands once every month is loaded and refreshed."""
+        sources = (YELLOW.table, GREEN.table, "taxi_zones")
+        return self._stored(name, sources, lambda: marts.MARTS[name](self.trips(), self.zones(), Scope.history())).read_table(name)
 
     def per_service(self, build: Callable[[DataFrame, ServiceSpec], DataFrame], source: str = "raw") -> DataFrame:
         """Run ``build`` on each service's raw rows (or silver rows) and stack the results with ``service_type``."""

@@ -161,9 +161,9 @@ def quality_check_failures(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- marts for one run period ---------------------------------------------------
-# A mart job stores its rows and returns them as the stored mart holds them. A month
-# can be loaded into an existing ``warehouse``; whole marts go to a fresh folder, so
-# that no folder a caller names is ever emptied.
+# A mart job stores its rows and returns them as the stored mart holds them, in an
+# existing ``warehouse`` if one is named: a month replaces rows by key, a full refresh
+# the whole mart.
 
 
 def _load_month(spark: SparkSession, rows: DataFrame, mart: str, period: Period, warehouse: str | None) -> DataFrame:
@@ -173,82 +173,79 @@ def _load_month(spark: SparkSession, rows: DataFrame, mart: str, period: Period,
     return stored.read_table(mart, [period.label])
 
 
-def _whole_mart(spark: SparkSession, rows: DataFrame, mart: str) -> DataFrame:
-    """Store a whole mart and return it."""
-    stored = Warehouse(spark, new_work_dir(spark, mart))
+def _whole_mart(spark: SparkSession, rows: DataFrame, mart: str, warehouse: str | None) -> DataFrame:
+    """Replace the whole mart and return it."""
+    stored = Warehouse(spark, warehouse or new_work_dir(spark, mart))
     stored.write_full(rows, mart)
     return stored.read_table(mart)
 
 
 def daily_distribution_mart(spark: SparkSession, root: str, period: Period = RUN_PERIOD, warehouse: str | None = None) -> DataFrame:
-    rows = marts.daily_distribution(TripData(spark, root).trips(), Scope.incremental(period))
+    rows = marts.daily_distribution(TripData(spark, root).trips(period), Scope.incremental(period))
     return _load_month(spark, rows, "fct_daily_distribution", period, warehouse)
 
 
 def hourly_distribution_mart(spark: SparkSession, root: str, period: Period = RUN_PERIOD, warehouse: str | None = None) -> DataFrame:
-    rows = marts.hourly_distribution(TripData(spark, root).trips(), Scope.incremental(period))
+    rows = marts.hourly_distribution(TripData(spark, root).trips(period), Scope.incremental(period))
     return _load_month(spark, rows, "fct_hourly_distribution", period, warehouse)
 
 
 def monthly_revenue_mart(spark: SparkSession, root: str, period: Period = RUN_PERIOD, warehouse: str | None = None) -> DataFrame:
-    rows = marts.monthly_revenue(TripData(spark, root).trips(), Scope.incremental(period))
+    rows = marts.monthly_revenue(TripData(spark, root).trips(period), Scope.incremental(period))
     return _load_month(spark, rows, "fct_monthly_revenue", period, warehouse)
 
 
 def geo_distribution_mart(spark: SparkSession, root: str, period: Period = RUN_PERIOD, warehouse: str | None = None) -> DataFrame:
     data = TripData(spark, root)
-    rows = marts.geo_distribution(data.trips(), data.zones(), Scope.incremental(period))
+    rows = marts.geo_distribution(data.trips(period), data.zones(), Scope.incremental(period))
     return _load_month(spark, rows, "fct_geo_distribution", period, warehouse)
 
 
 def revenue_flow_mart(spark: SparkSession, root: str, period: Period = RUN_PERIOD, warehouse: str | None = None) -> DataFrame:
-    rows = marts.revenue_flow(TripData(spark, root).trips(), Scope.incremental(period))
+    rows = marts.revenue_flow(TripData(spark, root).trips(period), Scope.incremental(period))
     return _load_month(spark, rows, "fct_revenue_flow", period, warehouse)
 
 
-def monthly_revenue_full_refresh(spark: SparkSession, root: str, period: Period = RUN_PERIOD) -> DataFrame:
+def monthly_revenue_full_refresh(spark: SparkSession, root: str, period: Period = RUN_PERIOD, warehouse: str | None = None) -> DataFrame:
     rows = marts.monthly_revenue(TripData(spark, root).trips(), Scope.full(period))
-    return _whole_mart(spark, rows, "fct_monthly_revenue")
+    return _whole_mart(spark, rows, "fct_monthly_revenue", warehouse)
 
 
-def geo_distribution_full_refresh(spark: SparkSession, root: str, period: Period = RUN_PERIOD) -> DataFrame:
+def geo_distribution_full_refresh(spark: SparkSession, root: str, period: Period = RUN_PERIOD, warehouse: str | None = None) -> DataFrame:
     data = TripData(spark, root)
     rows = marts.geo_distribution(data.trips(), data.zones(), Scope.full(period))
-    return _whole_mart(spark, rows, "fct_geo_distribution")
+    return _whole_mart(spark, rows, "fct_geo_distribution", warehouse)
 
 
-def revenue_flow_full_refresh(spark: SparkSession, root: str, period: Period = RUN_PERIOD) -> DataFrame:
+def revenue_flow_full_refresh(spark: SparkSession, root: str, period: Period = RUN_PERIOD, warehouse: str | None = None) -> DataFrame:
     rows = marts.revenue_flow(TripData(spark, root).trips(), Scope.full(period))
-    return _whole_mart(spark, rows, "fct_revenue_flow")
+    return _whole_mart(spark, rows, "fct_revenue_flow", warehouse)
 
 
 # -- marts over the whole history -----------------------------------------------
 
 
+# Stored on first use; every report reads the same stored marts.
+
+
 def daily_distribution_history(spark: SparkSession, root: str) -> DataFrame:
-    rows = marts.daily_distribution(TripData(spark, root).trips(), Scope.history())
-    return _whole_mart(spark, rows, "fct_daily_distribution")
+    return TripData(spark, root).mart("fct_daily_distribution")
 
 
 def hourly_distribution_history(spark: SparkSession, root: str) -> DataFrame:
-    rows = marts.hourly_distribution(TripData(spark, root).trips(), Scope.history())
-    return _whole_mart(spark, rows, "fct_hourly_distribution")
+    return TripData(spark, root).mart("fct_hourly_distribution")
 
 
 def monthly_revenue_history(spark: SparkSession, root: str) -> DataFrame:
-    rows = marts.monthly_revenue(TripData(spark, root).trips(), Scope.history())
-    return _whole_mart(spark, rows, "fct_monthly_revenue")
+    return TripData(spark, root).mart("fct_monthly_revenue")
 
 
 def geo_distribution_history(spark: SparkSession, root: str) -> DataFrame:
-    data = TripData(spark, root)
-    rows = marts.geo_distribution(data.trips(), data.zones(), Scope.history())
-    return _whole_mart(spark, rows, "fct_geo_distribution")
+    return TripData(spark, root).mart("fct_geo_distribution")
 
 
 def revenue_flow_history(spark: SparkSession, root: str) -> DataFrame:
-    rows = marts.revenue_flow(TripData(spark, root).trips(), Scope.history())
-    return _whole_mart(spark, rows, "fct_revenue_flow")
+    return TripData(spark, root).mart("fct_revenue_flow")
 
 
 def fee_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -266,13 +263,7 @@ def unknown_zone_trips(spark: SparkSession, root: str) -> DataFrame:
 
 def mart_count_consistency(spark: SparkSession, root: str) -> DataFrame:
     data = TripData(spark, root)
-    trips, h = data.trips(), Scope.history()
-    return diag.mart_counts(
-        marts.daily_distribution(trips, h),
-        marts.hourly_distribution(trips, h),
-        marts.geo_distribution(trips, data.zones(), h),
-        marts.monthly_revenue(trips, h),
-    )
+    return diag.mart_counts(*(data.mart(f"fct_{m}") for m in ("daily_distribution", "hourly_distribution", "geo_distribution", "monthly_revenue")))
 
 
 def revenue_flow_balance(spark: SparkSession, root: str) -> DataFrame:
@@ -405,13 +396,13 @@ def backfill_all_months(spark: SparkSession, root: str) -> DataFrame:
     return _pipeline(spark, root, "backfill").backfill()
 
 
-def export_report_datasets(spark: SparkSession, root: str) -> DataFrame:
-    """Write the five report datasets, one folder each, and report rows and columns written."""
+def export_report_datasets(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the five report datasets, replacing the earlier export in ``target``, and report rows and columns written."""
     from meterline.plans.pipeline import export_report_datasets as export
     from meterline.session import new_work_dir
 
     datasets = {name: build(spark, root) for name, build in REPORT_DATASETS.items()}
-    return export(datasets, new_work_dir(spark, "report-export"))
+    return export(datasets, target or new_work_dir(spark, "report-export"))
 
 
 # A sample question for the ad-hoc SQL job: pickups per borough and service.
@@ -427,16 +418,11 @@ ORDER BY total_trips DESC, g.borough, g.service_type
 def analysis_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Silver, seed and history marts under the names ad-hoc questions use."""
     data = TripData(spark, root)
-    trips, h, zones = data.trips(), Scope.history(), data.zones()
     return {
         "stg_yellow_trips": data.silver(YELLOW),
         "stg_green_trips": data.silver(GREEN),
-        "taxi_zone_lookup": zones,
-        "fct_daily_distribution": marts.daily_distribution(trips, h),
-        "fct_hourly_distribution": marts.hourly_distribution(trips, h),
-        "fct_monthly_revenue": marts.monthly_revenue(trips, h),
-        "fct_geo_distribution": marts.geo_distribution(trips, zones, h),
-        "fct_revenue_flow": marts.revenue_flow(trips, h),
+        "taxi_zone_lookup": data.zones(),
+        **{name: data.mart(name) for name in marts.MARTS},
     }
 
 

@@ -8,6 +8,9 @@ declared one, fails the load before a task is launched.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline.model import OPTIONAL_RAW_COLUMNS, ZONE_SCHEMA, Period, ServiceSpec
+from meterline.session import list_names
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
@@ -69,15 +73,30 @@ def read_raw_trips(spark: SparkSession, path: str, spec: ServiceSpec) -> DataFra
     except (PySparkException, Py4JJavaError) as error:
         if "CANNOT_MERGE" not in str(error):
             raise
-    # Types differ by file: each is read with its own schema.
     files = spark.read.parquet(path).inputFiles()
-    base = path if len(files) > 1 else path.rpartition("/")[0]
-    return reduce(DataFrame.unionByName, (_conform_files(spark.read.option("basePath", base).parquet(f), spec) for f in files))
+    return read_trip_files(spark, files, spec, path if len(files) > 1 else path.rpartition("/")[0])
+
+
+def read_trip_files(spark: SparkSession, files: Sequence[str], spec: ServiceSpec, base: str | None = None) -> DataFrame:
+    """The rows of the named trip files. Files with the same columns and types are one scan, however many there are."""
+    reader = lambda: spark.read.option("basePath", base) if base else spark.read
+    with ThreadPoolExecutor(16) as pool:  # only footers are read here
+        schemas = list(pool.map(lambda f: reader().parquet(f).schema.json(), files))
+    alike: dict[str, list[str]] = {}
+    for file, schema in zip(files, schemas):
+        alike.setdefault(schema, []).append(file)
+    return reduce(DataFrame.unionByName, (_conform_files(reader().parquet(*group), spec) for group in alike.values()))
+
+
+def published_files(spark: SparkSession, folder: str, spec: ServiceSpec) -> dict[str, str]:
+    """File name -> month of a service's files in a folder, as published: ``yellow_tripdata_2025-11.parquet``."""
+    found = (re.fullmatch(rf"{spec.table}_(\d{{4}}-\d{{2}})(?!\d).*\.parquet", name) for name in list_names(spark, folder))
+    return {m[0]: m[1] for m in sorted(filter(None, found), key=lambda m: (m[1], m[0]))}
 
 
 def _conform_files(raw: DataFrame, spec: ServiceSpec) -> DataFrame:
     if "file_month" not in (c.lower() for c in raw.columns):
-        raw = raw.withColumn("file_month", F.regexp_extract(F.col("_metadata.file_name"), r"(\d{4}-\d{2})\D*$", 1))
+        raw = raw.withColumn("file_month", F.regexp_extract(F.col("_metadata.file_name"), r"tripdata_(\d{4}-\d{2})(?!\d)", 1))
     return conform(raw, spec.raw_schema)
 
 
@@ -90,30 +109,6 @@ def scan_monthly_trips(spark: SparkSession, path: str, spec: ServiceSpec, period
     return read_raw_trips(spark, path, spec).where(F.col("file_month") == F.lit(period.label))
 
 
-def raw_trips_with_service(spark: SparkSession, paths: dict[str, str], specs, columns: list[str]) -> DataFrame:
-    """Selected raw columns of several services, stacked, with ``service_type``.
-
-    ``columns`` name the shared raw columns; ``pickup`` and ``dropoff`` stand
-    for the service's own timestamp names.
-    """
-    frames = []
-    for spec in specs:
-        raw = read_raw_trips(spark, paths[spec.table], spec)
-        sel = []
-        for c in columns:
-            if c == "pickup":
-                sel.append(F.col(spec.pickup_col).alias("pickup"))
-            elif c == "dropoff":
-                sel.append(F.col(spec.dropoff_col).alias("dropoff"))
-            else:
-                sel.append(F.col(c))
-        frames.append(raw.select(F.lit(spec.label).alias("service_type"), *sel))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def load_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
     """The zone dimension with its declared four-column schema.
 

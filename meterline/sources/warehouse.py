@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -86,24 +86,27 @@ class Warehouse:
     # -- paths and metadata -------------------------------------------------
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """The folder that holds the table's current rows."""
+        return f"{self.root}/{name}/{self._current(name)['folder']}"
+
+    def _current(self, name: str) -> dict:
+        return json.loads(read_text(self.spark, self._columns_path(name)))
 
     def _columns_path(self, name: str) -> str:
-        # Files starting with '_' are skipped when Spark reads the table itself.
-        return f"{self.path(name)}/_columns.json"
+        return f"{self.root}/{name}/_current.json"
 
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, self._columns_path(name))
 
     def schema(self, name: str) -> T.StructType:
         """The table's schema: first-written columns, then columns appended by later loads."""
-        return T.StructType.fromJson(json.loads(read_text(self.spark, self._columns_path(name))))
+        return T.StructType.fromJson(self._current(name)["schema"])
 
     def columns(self, name: str) -> list[str]:
         return self.schema(name).fieldNames()
 
-    def _save_schema(self, name: str, schema: T.StructType) -> None:
-        write_text(self.spark, self._columns_path(name), schema.json())
+    def _switch(self, name: str, folder: str, schema: T.StructType) -> None:
+        write_text(self.spark, self._columns_path(name), json.dumps({"folder": folder, "schema": schema.jsonValue()}))
 
     def _scan(self, name: str, schema: T.StructType) -> DataFrame:
         """Read the table's files with its recorded schema (no footer merging; older files read new columns as NULL)."""
@@ -126,29 +129,36 @@ class Warehouse:
     # -- writes -------------------------------------------------------------
 
     def write_full(self, df: DataFrame, name: str) -> None:
-        """Create or replace the whole table (first build or full refresh)."""
-        spec = self._spec(name)
+        """Create or replace the whole table (first build or full refresh).
+
+        The rows go to a new folder beside the old one, and a small file then names it as
+        the current one: readers see the old table until the new one is whole. Older
+        folders stay until whoever keeps the storage removes them.
+        """
+        spec, folder = self._spec(name), f"rows-{uuid.uuid4().hex[:12]}"
         for staging in self._pending(name):  # what a stopped load left is older than this table
             write_text(self.spark, f"{staging}/_applied", "")
         try:
-            by_month(df.withColumn(PARTITION_COLUMN, spec.month_of())).write.mode("overwrite").partitionBy(
-                PARTITION_COLUMN
-            ).parquet(self.path(name))
-            self._save_schema(name, df.schema)
+            if spec.partition == "none":
+                df.write.parquet(f"{self.root}/{name}/{folder}")
+            else:
+                by_month(df.withColumn(PARTITION_COLUMN, spec.month_of())).write.partitionBy(PARTITION_COLUMN).parquet(f"{self.root}/{name}/{folder}")
+            self._switch(name, folder, df.schema)
         finally:
             release_pinned()
 
-    def replace_by_key(self, batch: DataFrame, name: str, keys: Sequence[str] | None = None) -> None:
+    def replace_by_key(self, batch: DataFrame, name: str, keys: Sequence[str] | None = None) -> list[str | None]:
         """Delete stored rows whose key is in ``batch``, then insert the batch (see module notes).
 
         A load of this table that was stopped while it swapped partitions is finished first.
+        Returns the months whose rows the batch touched.
         """
         self.recover_interrupted(name)
         spec = self._spec(name)
         keys = list(keys or spec.keys)
         if not self.exists(name):
             self.write_full(batch, name)
-            return
+            return _partition_values(list_names(self.spark, self.path(name)))
         old_schema = self.schema(name)
         old_cols = old_schema.fieldNames()
         added = [f for f in batch.schema.fields if f.name not in old_cols]
@@ -156,11 +166,11 @@ class Warehouse:
         new_cols = new_schema.fieldNames()
         staging = f"{self.root}/_staging/{name}--{uuid.uuid4().hex[:12]}"
         try:
-            batch.withColumn(PARTITION_COLUMN, spec.month_of()).write.partitionBy(PARTITION_COLUMN).parquet(f"{staging}/batch")
+            by_month(batch.withColumn(PARTITION_COLUMN, spec.month_of())).write.partitionBy(PARTITION_COLUMN).parquet(f"{staging}/batch")
             months = _partition_values(list_names(self.spark, f"{staging}/batch"))
             if not months:
                 remove_own_folder(self.spark, staging)
-                return
+                return []
             staged = self.spark.read.parquet(f"{staging}/batch")
             stored = self._scan(name, old_schema).where(_month_filter(months))
             stored = _with_columns(stored, new_cols + [PARTITION_COLUMN], staged)
@@ -179,6 +189,7 @@ class Warehouse:
         # From here the merged copy is complete; it stays until the overwrite succeeded.
         self._apply_staged(name, staging)
         remove_own_folder(self.spark, staging)
+        return months
 
     def _overwrite_partitions(self, name: str, source: str) -> None:
         """Replace the table partitions present in ``source`` with its files (dynamic partition overwrite)."""
@@ -193,7 +204,7 @@ class Warehouse:
     def _apply_staged(self, name: str, staging: str) -> None:
         schema = T.StructType.fromJson(json.loads(read_text(self.spark, f"{staging}/_ready")))
         self._overwrite_partitions(name, f"{staging}/merged")
-        self._save_schema(name, schema)
+        self._switch(name, self._current(name)["folder"], schema)
         write_text(self.spark, f"{staging}/_applied", "")
 
     def _pending(self, name: str | None = None) -> list[str]:
@@ -217,9 +228,9 @@ class Warehouse:
             self._apply_staged(staging.rsplit("/", 1)[1].split("--", 1)[0], staging)
         return done
 
-    def upsert_trips(self, batch: DataFrame, name: str) -> None:
-        """Replace stored silver rows whose ``trip_id`` is in the batch and add the rest."""
-        self.replace_by_key(batch, name, ["trip_id"])
+    def upsert_trips(self, batch: DataFrame, name: str) -> list[str | None]:
+        """Replace stored silver rows whose ``trip_id`` is in the batch and add the rest; returns the months touched."""
+        return self.replace_by_key(batch, name, ["trip_id"])
 
     def delete_insert(self, batch: DataFrame, name: str, keys: Sequence[str] | None = None) -> None:
         """Replace a mart's rows by its composite key; stored keys the batch lacks survive."""
@@ -229,11 +240,19 @@ class Warehouse:
 
     def record_progress(self, month: str, step: str) -> None:
         """Mark one (month, step) complete in the root's progress log (one small marker file)."""
-        write_text(self.spark, f"{self.path('_progress')}/{month}__{step}", "")
+        self.note("progress", [f"{month}__{step}"])
 
     def completed(self) -> set[tuple[str, str]]:
         """Every (month, step) marked complete so far."""
-        return {tuple(n.split("__", 1)) for n in list_names(self.spark, self.path("_progress")) if "__" in n}
+        return {tuple(n.split("__", 1)) for n in self.noted("progress") if "__" in n}
+
+    def note(self, log: str, entries: Iterable[str]) -> None:
+        """Add entries to a log: one small file each, so that a stopped run repeats at most its last step."""
+        for entry in entries:
+            write_text(self.spark, f"{self.root}/_log-{log}/{entry}", "")
+
+    def noted(self, log: str) -> set[str]:
+        return set(list_names(self.spark, f"{self.root}/_log-{log}"))
 
     def row_count(self, name: str) -> int:
         return self.read_table(name).count()

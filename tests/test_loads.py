@@ -204,4 +204,4 @@ def test_months_are_gathered_before_a_partitioned_write(spark, workdir):
     wh = Warehouse(spark, f"{workdir}/marts")
     daily = jobs.daily_distribution_mart(spark, src, P).repartition(8)
     wh.write_full(daily, "fct_daily_distribution")
-    assert len(glob.glob(f"{wh.root}/fct_daily_distribution/_month=2025-11/*.parquet")) == 1
+    assert len(glob.glob(f"{wh.path('fct_daily_distribution')}/_month=2025-11/*.parquet")) == 1
