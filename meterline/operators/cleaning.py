@@ -61,18 +61,19 @@ def admitted_rows(raw: DataFrame, spec: ServiceSpec, period: Period | None = Non
     return touches_own_month(raw, spec)
 
 
-def standardize(raw: DataFrame, spec: ServiceSpec) -> DataFrame:
+def standardize(raw: DataFrame, spec: ServiceSpec, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rename, decode and cast one service's raw rows into silver columns (without imputation).
 
-    ``file_month`` is kept as the batch key. ``trip_id`` hashes the raw
-    vendor id, pickup, dropoff and zone ids.
+    ``file_month`` is kept as the batch key, and so are columns named in ``keep``. ``trip_id`` hashes the raw
+    vendor id, pickup, dropoff and zone ids, unless the rows carry it already.
     """
+    key = F.col("trip_id") if "trip_id" in raw.columns else surrogate_key("VendorID", spec.pickup_col, spec.dropoff_col, "PULocationID", "DOLocationID").alias("trip_id")
     codes: list[Column] = [decode_rate_code("RatecodeID").alias("rate_code")]
     if spec.has_trip_type:
         codes.append(decode_trip_type("trip_type").alias("trip_type"))
     codes.append(decode_payment_type("payment_type").alias("payment_type"))
     return raw.select(
-        surrogate_key("VendorID", spec.pickup_col, spec.dropoff_col, "PULocationID", "DOLocationID").alias("trip_id"),
+        key,
         decode_vendor("VendorID").alias("vendor"),
         F.col(spec.pickup_col).alias("pickup_datetime"),
         F.col(spec.dropoff_col).alias("dropoff_datetime"),
@@ -83,9 +84,15 @@ def standardize(raw: DataFrame, spec: ServiceSpec) -> DataFrame:
         *codes,
         *[clean_currency(c).alias(c) for c in spec.money_columns],
         F.col(BATCH_KEY),
+        *keep,
     )
 
 
+def first_row_order(spec: ServiceSpec) -> list[Column]:
+    """The order that decides which of a batch's rows of one trip stays: every other silver column, NULLs last."""
+    return [F.col(c).asc_nulls_last() for c in spec.silver_columns if c not in ("trip_id", "imputed_passenger_count", "imputed_trip_distance")]
+
+
 def dedupe_trips(std: DataFrame, spec: ServiceSpec) -> DataFrame:
     """One row per ``trip_id``: the latest batch, then the first by the other silver columns.
 
@@ -94,21 +101,23 @@ def dedupe_trips(std: DataFrame, spec: ServiceSpec) -> DataFrame:
     ``row_number() = 1`` filter with a partial group limit before the shuffle,
     so a heavily repeated key is cut down on the map side.
     """
-    order = [F.col(c).asc_nulls_last() for c in spec.silver_columns if c not in ("trip_id", "imputed_passenger_count", "imputed_trip_distance")]
-    w = Window.partitionBy("trip_id").orderBy(F.col(BATCH_KEY).desc(), *order)
+    w = Window.partitionBy("trip_id").orderBy(F.col(BATCH_KEY).desc(), *first_row_order(spec))
     return std.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def attach_route_median(trips: DataFrame, routes: DataFrame) -> DataFrame:
-    """Left join each trip to its batch's median for the directed route; NULL ids never match.
+    """Attach their batch's median for the directed route to trips without a distance; NULL ids never match.
 
-    Route medians grow with the routes the data holds, so the side is
-    broadcast only after a row-count check.
+    Route medians grow with the routes the data holds, so the side is broadcast only
+    after a row-count check. Beyond it trips are shuffled by route; those that have a
+    distance get spread keys that match nothing, so a busy route is no hot key.
     """
-    routes = routes.select(
-        BATCH_KEY, "pickup_location_id", "dropoff_location_id", F.col("median_distance").alias("_route_median")
-    )
-    return trips.join(broadcast_if_small(routes), [BATCH_KEY, "pickup_location_id", "dropoff_location_id"], "left")
+    routes = broadcast_if_small(routes.select(
+        BATCH_KEY, F.col("pickup_location_id").alias("_from"), F.col("dropoff_location_id").alias("_to"), F.col("median_distance").alias("_route_median")))
+    lacking = F.coalesce(F.col("trip_distance") == 0, F.lit(True))
+    spread = F.lit(-1) - F.pmod(F.xxhash64("trip_id"), F.lit(1 << 20)).cast("int")
+    keyed = trips.withColumn("_from", F.when(lacking, F.col("pickup_location_id")).otherwise(spread)).withColumn("_to", F.when(lacking, F.col("dropoff_location_id")).otherwise(-1))
+    return keyed.join(routes, [BATCH_KEY, "_from", "_to"], "left").drop("_from", "_to")
 
 
 def attach_global_medians(trips: DataFrame, overall: DataFrame) -> DataFrame:
@@ -164,6 +173,5 @@ def batch_rows(raw: DataFrame, spec: ServiceSpec) -> DataFrame:
 def first_per_batch(raw: DataFrame, spec: ServiceSpec) -> DataFrame:
     """Standardized rows, one per (file month, ``trip_id``), chosen as the silver load would."""
     std = batch_rows(raw, spec)
-    order = [F.col(c).asc_nulls_last() for c in spec.silver_columns if c not in ("trip_id", "imputed_passenger_count", "imputed_trip_distance")]
-    w = Window.partitionBy(BATCH_KEY, "trip_id").orderBy(*order)
+    w = Window.partitionBy(BATCH_KEY, "trip_id").orderBy(*first_row_order(spec))
     return std.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")

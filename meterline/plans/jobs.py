@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterline.model import GREEN, YELLOW, Period
 from meterline.operators import diagnostics as diag
-from meterline.operators import marts, quality, reports
+from meterline.operators import demand, marts, quality, reports, revenue
 from meterline.operators.cleaning import BATCH_KEY, batch_rows, silver_history
 from meterline.operators.marts import Scope
 from meterline.operators.medians import (
@@ -333,6 +333,37 @@ def payment_mix(spark: SparkSession, root: str) -> DataFrame:
     return marts.payment_mix(TripData(spark, root).trips())
 
 
+def route_flow_top(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 busiest directed zone routes per service and pickup month, with median distance and revenue."""
+    data = TripData(spark, root)
+    return demand.route_flow_top(data.trips(), data.zones())
+
+
+def trips_in_progress(spark: SparkSession, root: str) -> DataFrame:
+    """The most trips under way at once per service and hour."""
+    data = TripData(spark, root)
+    columns = ("pickup_datetime", "dropoff_datetime")
+    yellow, green = (data.silver(s).select(F.lit(s.label).alias("service_type"), *columns) for s in (YELLOW, GREEN))
+    return demand.trips_in_progress(yellow.unionByName(green))
+
+
+def unusual_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days whose trip count is far from the same weekday in the weeks around."""
+    data = TripData(spark, root)
+    months = data.per_service(lambda raw, spec: raw.agg(F.min(BATCH_KEY).alias("first_month"), F.max(BATCH_KEY).alias("last_month")))
+    return demand.unusual_days(data.mart("fct_daily_distribution"), months)
+
+
+def net_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Reported revenue beside revenue net of refunds and reversals, per service and pickup month."""
+    return TripData(spark, root).per_service(revenue.net_revenue_by_month)
+
+
+def revenue_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Each service's month-on-month revenue change, split into volume, zone mix and price."""
+    return revenue.revenue_change_drivers(TripData(spark, root).trips())
+
+
 def all_time_zone_totals(spark: SparkSession, root: str) -> DataFrame:
     return reports.all_time_zone_totals(geo_distribution_history(spark, root))
 

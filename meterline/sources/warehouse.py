@@ -191,6 +191,13 @@ class Warehouse:
         remove_own_folder(self.spark, staging)
         return months
 
+    def replace_months(self, rows: DataFrame, name: str, months: Sequence[str | None]) -> None:
+        """Replace everything a small table holds for ``months`` by ``rows``; its other rows are copied."""
+        stored = self.read_table(name) if self.exists(name) else rows.limit(0)
+        spec = self._spec(name)
+        kept = stored.withColumn(PARTITION_COLUMN, spec.month_of()).where(~F.coalesce(_month_filter(months), F.lit(False))).drop(PARTITION_COLUMN)
+        self.write_full(append_new_columns(kept, rows), name)
+
     def _overwrite_partitions(self, name: str, source: str) -> None:
         """Replace the table partitions present in ``source`` with its files (dynamic partition overwrite)."""
         (

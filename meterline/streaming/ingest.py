@@ -1,13 +1,14 @@
 """Monthly trip files ingested as a stream into the silver table.
 
-Files landing in a folder are read with Structured Streaming, one file per
-micro-batch in arrival order. Each micro-batch is cleaned exactly like a
-monthly load (medians from that batch, latest file month wins per
-``trip_id``) and upserted into the stored silver table by key inside
-``foreachBatch``. The stream's checkpoint records which files were processed,
-and the keyed upsert is idempotent, so a restart neither loses nor doubles a
-month. Optionally the daily mart is kept current: after each batch the days it
-touched are recounted from the stored silver and replaced by key.
+The stream is one of files, not of rows: published files differ in columns and types,
+and name their month only in their file name. Each micro-batch reads its new files like a
+monthly load (medians from the whole month, latest file month wins per ``trip_id``)
+and upserts them into the stored silver table by key inside ``foreachBatch``. A month
+may come in several files: when another one arrives, the month is read again whole.
+The stream's checkpoint records which files were processed, and the keyed upsert is
+idempotent, so a restart neither loses nor doubles a month. Optionally the daily mart
+is kept current: after each batch the days it touched are recounted from the stored
+silver and replaced by key.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from meterline.model import ServiceSpec
 from meterline.operators import marts
 from meterline.operators.cleaning import admitted_rows, silver_history
 from meterline.operators.marts import Scope
+from meterline.sources.trips import published_files, read_trip_files
 from meterline.sources.warehouse import Warehouse, silver_table
 
 DAILY_MART = "fct_daily_distribution"
@@ -42,6 +44,15 @@ def _apply_batch(warehouse: Warehouse, spec: ServiceSpec, batch: DataFrame, keep
     warehouse.replace_by_key(counts.select("service_type", "pickup_day", "total_trips"), DAILY_MART)
 
 
+def trips_of_new_files(spark: SparkSession, landing: str, paths: list[str], spec: ServiceSpec) -> DataFrame:
+    """The rows of new files, with those of earlier files of the same months."""
+    named = published_files(spark, landing, spec)
+    names = {path.rsplit("/", 1)[1]: path for path in paths}
+    months = {named[name] for name in names if name in named}
+    whole = [f"{landing.rstrip('/')}/{name}" for name, month in named.items() if month in months]
+    return read_trip_files(spark, whole + [path for name, path in names.items() if name not in named], spec)
+
+
 def ingest_trip_stream(
     spark: SparkSession,
     landing: str,
@@ -52,14 +63,17 @@ def ingest_trip_stream(
 ) -> Warehouse:
     """Process every file in ``landing`` not yet in ``checkpoint`` and return the warehouse.
 
-    Runs with an ``availableNow`` trigger: all files present are processed,
-    one per micro-batch, and the query stops. Run it again when new files land.
+    Runs with an ``availableNow`` trigger: all files present are processed
+    and the query stops. Run it again when new files land.
     """
     warehouse = Warehouse(spark, warehouse_root)
-    stream = spark.readStream.schema(spec.raw_schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    files = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+    stream = files.option("pathGlobFilter", "*.parquet").load(landing).select("path")  # contents are not read here
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        _apply_batch(warehouse, spec, batch, keep_daily)
+        paths = sorted(row["path"] for row in batch.collect())
+        if paths:
+            _apply_batch(warehouse, spec, trips_of_new_files(spark, landing, paths, spec), keep_daily)
 
     query = (
         stream.writeStream.foreachBatch(each_batch)
