@@ -23,6 +23,8 @@ from meterline.llm.tables import id_and_text, stored
 MASKS = ("110110010111", "111001101011", "101011110011", "100111101101", "111010111001")
 SPAN = len(MASKS[0])
 AROUND = 24
+# Items with fewer words say too little: they leak only as a document's whole text.
+TELLING = 5
 FILTER_BITS = 1 << 25
 _WORD = re.compile(r"[^\W_]+")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -66,7 +68,8 @@ def _rows(table: DataFrame, known: np.ndarray | None = None, short: tuple[int, .
             ids, ats, values, around, sizes = [], [], [], [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 words = word_hashes(text)
-                for value in seeds(words, ("1" * len(words),) if known is None and 0 < len(words) < SPAN else masks):
+                fitting = ("1" * len(words),) if known is None and 0 < len(words) < SPAN else [m for m in masks if len(m) >= TELLING or len(m) == len(words)]
+                for value in seeds(words, tuple(fitting)):
                     bit = value & np.uint64(FILTER_BITS - 1)
                     hits = np.arange(len(value)) if known is None else np.flatnonzero(known[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1))
                     for at in hits.tolist():
@@ -109,7 +112,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: int = 14, replaced:
     ``replaced`` of them; case and punctuation don't count. Returns ``doc_id``,
     ``item_id`` and the words of the document from ``first_word`` to before
     ``end_word`` around which it agrees. Items under ``SPAN`` words leak where all their
-    words stand in a row, unchanged; NULL texts are empty and never match.
+    words stand in a row, unchanged, those under ``TELLING`` words only where a document
+    has no other words. NULL texts are empty and never match.
     """
     items = stored(_rows(id_and_text(benchmark, doc_id="item_id")), "benchmark-seeds")
     # A filter of fixed size spares most documents' seeds the join; the join decides.

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from meterline.llm.tables import host_of, stored
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|select)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?/a-z][^>]*(?:>|\Z)", re.I | re.S)
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|select)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-z][a-z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?/a-z][^>]*(?:>|\Z)", re.I | re.S)
 _LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_FORM_END = re.compile("</form", re.I)
 CONTAINERS = frozenset("main article section div td".split())
 LEFT_OUT = frozenset("nav header footer aside form button menu dialog".split())
 BLOCKS = CONTAINERS | frozenset("body p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tr th blockquote pre hr figure figcaption address details summary".split())
@@ -32,11 +33,17 @@ _SIDE = (r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|menu|nav\w*|breadcrumbs?
 SIDE = re.compile(rf"(?<!\S)(?:(?:site|post|article|entry|top|bottom)[_-]+)?{_SIDE}(?:[_-]+(?:{_SIDE}|lists?|items?|box|area|block|links?|posts|articles|bar|buttons?|form|slot|\d+))*(?!\S)", re.I)
 
 
+def _form_end(html: str, at: int) -> int:
+    end = _FORM_END.search(html, at)
+    return end.start() if end else at
+
+
 def blocks(html: str) -> Iterator[tuple[str, str, int]]:
     """(container path, text, characters in links) of each block outside menus, adverts and the like.
 
     The path is empty for what lies in no container. An element whose end tag is
-    missing ends with the one around it.
+    missing ends with the one around it. A header inside the article holds its
+    headline, and a form around most of a page is no form to fill in; both are read.
     """
     names, path, links = [], [], 0  # open elements, their steps in the path (None where left out), depth of links
     text, linked, at = [], 0, 0
@@ -65,6 +72,10 @@ def blocks(html: str) -> Iterator[tuple[str, str, int]]:
             yield from close()
         if name not in LEFT_OUT and name not in CONTAINERS:
             continue
+        if name == "header" and not tag[2] and ("article" in names or "main" in names):
+            continue
+        if name == "form" and not tag[2] and 2 * (_form_end(html, at) - at) > len(html):
+            continue
         if tag[2]:
             if name in names:
                 last = len(names) - 1 - names[::-1].index(name)

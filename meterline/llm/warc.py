@@ -27,10 +27,10 @@ _CHUNK = re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n")
 
 
 def earlier_copies(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
-    """(page_id, refers_to) of pages whose payload a page with a smaller id has, if it is long enough."""
+    """(page_id, digest, refers_to) of pages whose payload a page with a smaller id has, if it is long enough."""
     keys = pages.select("page_id", F.sha2("html", 256).alias("digest"), F.octet_length("html").alias("bytes")).filter(F.col("bytes") >= least_bytes)
     first = keys.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
-    return keys.join(first, "digest").filter("page_id > refers_to").select("page_id", "refers_to").distinct()
+    return keys.join(first, "digest").filter("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def _header(*fields: tuple[str, Column]) -> Column:
@@ -42,7 +42,8 @@ def write_archives(pages: DataFrame, path: str, records_per_file: int = 1000) ->
     """Write one record per page (``page_id``, ``url``, ``html``) into compressed archives under ``path``.
 
     NULL html is an empty payload, a NULL url or id is left out of the header.
-    Of pages with equal payloads, the smallest id is the response.
+    Of pages with equal payloads, the smallest id is the response. Rows with one id
+    are pages of their own.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.regexp_replace("url", r"\s", "%20").alias("url"), F.coalesce("html", F.lit("")).alias("html"))
     copies = stored(earlier_copies(pages), "revisits")
@@ -54,7 +55,7 @@ def write_archives(pages: DataFrame, path: str, records_per_file: int = 1000) ->
     count = F.greatest(F.lit(1), F.ceil(F.length("block") / SEGMENT_CHARS).cast("int"))
     parts = F.transform(F.sequence(F.lit(1), count), lambda i: F.struct(i.alias("number"), F.substring(F.col("block"), (i - 1) * SEGMENT_CHARS + 1, F.lit(SEGMENT_CHARS)).alias("text")))
     rows = (
-        pages.join(copies, "page_id", "left").withColumn("block", http).withColumn("digest", F.concat(F.lit("sha256:"), F.sha2("html", 256)))
+        pages.withColumn("digest", F.sha2("html", 256)).join(copies, ["page_id", "digest"], "left").withColumn("block", http).withColumn("digest", F.concat(F.lit("sha256:"), "digest"))
         .withColumn("id", F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">"))).withColumn("count", count)
         .select("page_id", "url", "refers_to", "digest", "id", "count", F.octet_length("block").alias("total"), F.explode(parts).alias("part"))
     )

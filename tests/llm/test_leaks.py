@@ -48,3 +48,9 @@ def test_short_items_match_as_a_whole(spark):
     docs = [(1, "Q: what is the capital of Peru"), (2, "what is the capital of Chile"), (3, "zero " + items[1][1] + " twelve " * 20), (4, items[1][1].replace("six", "6")), (5, "Peru"), (6, "")]
     got = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id int, text string"))
     assert {tuple(r) for r in got.collect()} == {(1, 1, 1, 7), (3, 2, 1, 12)}
+
+
+def test_one_word_items_match_whole_texts_only(spark):
+    docs = spark.createDataFrame([(1, "Yes, we can"), (2, "yes!"), (3, "no")], "doc_id long, text string")
+    got = find_leaks(docs, spark.createDataFrame([(1, "Yes")], "item_id int, text string"))
+    assert {tuple(r) for r in got.collect()} == {(2, 1, 0, 1)}

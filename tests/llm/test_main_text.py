@@ -51,3 +51,10 @@ def test_headline_and_sections_around_the_longest_part(html, want):
 ])
 def test_labels_and_missing_end_tags_do_not_empty_a_page(html):
     assert read(html, None) == LONG.strip()
+
+
+def test_custom_elements_forms_around_pages_and_headlines_in_headers():
+    words = " ".join(["text"] * 40)
+    page = f"""<body><form id=f1><header>Site</header><svg-icon name=x></svg-icon><title-bar></title-bar>
+    <article><header><h1>Headline</h1></header><p>{words}</p><form><input>Send</form><select-box></select-box><p>End {words}</p></article></form></body>"""
+    assert read(page, None) == f"Headline\n{words}\nEnd {words}"

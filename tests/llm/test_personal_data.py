@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from meterline.llm import personal_data as pd
 
@@ -25,6 +26,16 @@ def test_patterns_match_everywhere():
     assert pd.luhn("4111111111111111") and not pd.luhn("4111111111111112")
 
 
+def test_long_runs_of_digits_are_fast_and_change_nothing():
+    start = time.perf_counter()
+    assert pd.base_spans("7" * 1_000_000 + ".1.2.3 " + "1.1.1.1") == [(1_000_007, 1_000_014, "ip")]
+    assert time.perf_counter() - start < 5
+    anywhere, rng = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"), random.Random(4)
+    for _ in range(5000):
+        text = "".join(rng.choices("12.. ", k=30))
+        assert [m.span() for m in anywhere.finditer(text)] == [m.span() for m in pd.PATTERNS["ip"].finditer(text)]
+
+
 def test_secrets_are_added_and_patterns_stay(spark):
     rng = random.Random(1)
     word = lambda: "".join(rng.choices("abcdeé", k=5))

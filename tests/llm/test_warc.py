@@ -36,3 +36,11 @@ def test_missing_segment_is_an_error():
 def test_no_pages(spark, tmp_path):
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "none"))
     assert warc.read_archives(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_rows_with_one_id_are_pages_of_their_own(spark, tmp_path):
+    pages = [(1, "u", "copied " * 30), (5, "u", "copied " * 30), (5, "u", "unique " * 30)]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "archive"))
+    got = warc.read_archives(spark, str(tmp_path / "archive")).collect()
+    assert sorted((r.page_id, r.record_type, r.refers_to, bytes(r.payload)[:6]) for r in got) == [
+        (1, "response", None, b"copied"), (5, "response", None, b"unique"), (5, "revisit", 1, b"")]
