@@ -12,6 +12,7 @@ from meterline.operators.medians import approx_global_medians
 from meterline.plans import jobs
 from meterline.plans.data import TripData
 from meterline.plans.pipeline import Pipeline, export_report_datasets
+from meterline.sources.warehouse import Warehouse
 from tests.oracle import normalized
 
 
@@ -52,7 +53,7 @@ def test_export_reads_back_exactly(spark, data_dir, workdir):
     report = {r["dataset"]: r for r in export_report_datasets(datasets, f"{workdir}/export").collect()}
     export_report_datasets(datasets, f"{workdir}/export")
     for name, df in datasets.items():
-        back = spark.read.parquet(f"{workdir}/export/{name}")
+        back = Warehouse(spark, f"{workdir}/export").read_table(name)
         assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in df.schema]
         assert normalized(back.collect()) == normalized(df.collect())
         assert report[name]["rows_written"] == back.count() and report[name]["columns_written"] == len(df.columns)
