@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.columns import milli_to_distance, thousandths
+from meterline.functions.columns import milli_to_distance, month_label, thousandths
 
 ROUTE_KEYS = ("pickup_location_id", "dropoff_location_id")
 
@@ -175,3 +175,25 @@ def approx_global_medians(std: DataFrame, batch_keys: Sequence[str], accuracy: i
         F.percentile_approx(F.when(dist > 0, dist.cast("double")), 0.5, accuracy).alias("approx_median_distance"),
         F.count(F.when(dist > 0, F.lit(1))).alias("positive_distance_rows"),
     )
+
+
+# Size of a distance sketch: the rank error is about 0.3 %, and none for up to as many distances.
+SKETCH_SIZE = 1024
+SHARES = {"distance_p10": 0.1, "distance_p50": 0.5, "distance_p90": 0.9}
+
+
+def monthly_distance_sketches(trips: DataFrame) -> DataFrame:
+    """A mergeable summary of positive distances per service, pickup month (``month_id``) and directed route."""
+    positive = trips.where((F.col("trip_distance") > 0) & F.col("pickup_location_id").isNotNull() & F.col("dropoff_location_id").isNotNull() & F.col("pickup_datetime").isNotNull())
+    return positive.groupBy("service_type", month_label("pickup_datetime").alias("month_id"), *ROUTE_KEYS).agg(
+        F.count(F.lit(1)).alias("positive_trips"), F.kll_sketch_agg_bigint(thousandths("trip_distance"), SKETCH_SIZE).alias("sketch"))
+
+
+def distance_quantiles(sketches: DataFrame) -> DataFrame:
+    """Typical and extreme distances per service and route over all months given, without reading a trip.
+
+    Each is one of the route's own distances. Merging keeps the rank error of one sketch, however many months there are.
+    """
+    merged = sketches.groupBy("service_type", *ROUTE_KEYS).agg(F.sum("positive_trips").alias("positive_trips"), F.kll_merge_agg_bigint("sketch", SKETCH_SIZE).alias("sketch"))
+    quantile = lambda share: milli_to_distance(F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)))
+    return merged.select("service_type", *ROUTE_KEYS, "positive_trips", *(quantile(share).alias(name) for name, share in SHARES.items()))

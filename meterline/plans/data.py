@@ -18,6 +18,7 @@ from meterline.model import GREEN, SERVICES, YELLOW, Period, ServiceSpec
 from meterline.operators import marts
 from meterline.operators.cleaning import BATCH_KEY, silver_history
 from meterline.operators.marts import Scope
+from meterline.operators.medians import monthly_distance_sketches
 from meterline.session import new_work_dir, path_exists, path_version
 from meterline.sources.trips import load_zone_lookup, project_zones, read_raw_trips
 from meterline.sources.warehouse import Warehouse, silver_table
@@ -81,6 +82,14 @@ class TripData:
         sources = (YELLOW.table, GREEN.table, "taxi_zones")
         return self._stored(name, sources, lambda: marts.MARTS[name](self.trips(), self.zones(), Scope.history())).read_table(name)
 
+    def route_distances(self, first: Period, last: Period) -> DataFrame:
+        """Stored summaries of distances per route for each pickup month from ``first`` to ``last``."""
+        name, months = "route_distances", [first]
+        while months[-1] < last:
+            months.append(months[-1].next())
+        stored = self._stored(name, (YELLOW.table, GREEN.table), lambda: monthly_distance_sketches(self.trips()))
+        return stored.read_table(name, [m.label for m in months])
+
     def per_service(self, build: Callable[[DataFrame, ServiceSpec], DataFrame], source: str = "raw") -> DataFrame:
         """Run ``build`` on each service's raw rows (or silver rows) and stack the results with ``service_type``."""
         out = None

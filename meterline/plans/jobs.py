@@ -18,6 +18,7 @@ from meterline.operators.marts import Scope
 from meterline.operators.medians import (
     approx_global_medians,
     approx_route_median_distance,
+    distance_quantiles,
     global_medians,
     route_median_distance,
 )
@@ -339,6 +340,11 @@ def route_flow_top(spark: SparkSession, root: str) -> DataFrame:
     return demand.route_flow_top(data.trips(), data.zones())
 
 
+def distance_quantiles_any_period(spark: SparkSession, root: str, first: Period = Period(2025, 3), last: Period = Period(2025, 8)) -> DataFrame:
+    """Typical and extreme distances per route over any range of months, from stored monthly summaries."""
+    return distance_quantiles(TripData(spark, root).route_distances(first, last))
+
+
 def trips_in_progress(spark: SparkSession, root: str) -> DataFrame:
     """The most trips under way at once per service and hour."""
     data = TripData(spark, root)

@@ -41,7 +41,7 @@ PARTITION_COLUMN = "_month"
 class TableSpec:
     name: str
     keys: tuple[str, ...]
-    partition: str  # 'pickup', 'day', 'hour_month' or 'revenue' (how the month is derived)
+    partition: str  # 'pickup', 'day', 'hour_month', 'revenue' or 'month' (how the month is derived)
 
     def month_of(self) -> Column:
         if self.partition == "pickup":
@@ -52,6 +52,8 @@ class TableSpec:
             return month_id("pickup_year", "pickup_month")
         if self.partition == "revenue":
             return month_id("revenue_year", "revenue_month")
+        if self.partition == "month":
+            return F.col("month_id")
         return F.lit(None).cast("string")
 
 
@@ -67,6 +69,7 @@ TABLES = {
         "fct_geo_distribution", ("location_id", "service_type", "revenue_year", "revenue_month"), "revenue"
     ),
     "fct_revenue_flow": TableSpec("fct_revenue_flow", ("source", "target", "revenue_year", "revenue_month"), "revenue"),
+    "route_distances": TableSpec("route_distances", ("service_type", "month_id", "pickup_location_id", "dropoff_location_id"), "month"),
     "taxi_zone_lookup": TableSpec("taxi_zone_lookup", ("location_id",), "none"),
     "silver_checks": TableSpec("silver_checks", ("service_type", "check_name", "column_name"), "none"),
 }
