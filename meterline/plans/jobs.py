@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterline.model import GREEN, YELLOW, Period
 from meterline.operators import diagnostics as diag
-from meterline.operators import demand, marts, quality, reports, revenue
+from meterline.operators import demand, forecast, marts, quality, reports, revenue
 from meterline.operators.cleaning import BATCH_KEY, batch_rows, silver_history
 from meterline.operators.marts import Scope
 from meterline.operators.medians import (
@@ -271,6 +271,13 @@ def revenue_flow_balance(spark: SparkSession, root: str) -> DataFrame:
     return diag.flow_balance(revenue_flow_history(spark, root))
 
 
+def zone_demand_forecast(spark: SparkSession, root: str, period: Period = Period(2025, 12)) -> DataFrame:
+    """Expected pickups per service, zone and day of a month, from files of earlier months only."""
+    data = TripData(spark, root)
+    yellow, green = (forecast.known_pickups(data.raw(spec), spec, period) for spec in (YELLOW, GREEN))
+    return forecast.zone_demand_forecast(yellow.unionByName(green), data.zones(), period)
+
+
 # -- report datasets --------------------------------------------------------------
 
 

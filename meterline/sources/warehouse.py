@@ -41,13 +41,15 @@ PARTITION_COLUMN = "_month"
 class TableSpec:
     name: str
     keys: tuple[str, ...]
-    partition: str  # 'pickup', 'day', 'hour_month', 'revenue' or 'month' (how the month is derived)
+    partition: str  # 'pickup', 'day', 'hour', 'hour_month', 'revenue' or 'month' (how the month is derived)
 
     def month_of(self) -> Column:
         if self.partition == "pickup":
             return month_label("pickup_datetime")
         if self.partition == "day":
             return month_label("pickup_day")
+        if self.partition == "hour":
+            return month_label("pickup_hour")
         if self.partition == "hour_month":
             return month_id("pickup_year", "pickup_month")
         if self.partition == "revenue":
@@ -70,6 +72,8 @@ TABLES = {
     ),
     "fct_revenue_flow": TableSpec("fct_revenue_flow", ("source", "target", "revenue_year", "revenue_month"), "revenue"),
     "route_distances": TableSpec("route_distances", ("service_type", "month_id", "pickup_location_id", "dropoff_location_id"), "month"),
+    **{name: TableSpec(name, ("trip_id",), "pickup") for name in ("yellow_live_trips", "yellow_side_trips", "green_live_trips", "green_side_trips")},
+    "hourly_demand": TableSpec("hourly_demand", ("service_type", "pickup_hour", "file_month"), "hour"),
     "taxi_zone_lookup": TableSpec("taxi_zone_lookup", ("location_id",), "none"),
     "silver_checks": TableSpec("silver_checks", ("service_type", "check_name", "column_name"), "none"),
 }
@@ -201,6 +205,29 @@ class Warehouse:
         kept = stored.withColumn(PARTITION_COLUMN, spec.month_of()).where(~F.coalesce(_month_filter(months), F.lit(False))).drop(PARTITION_COLUMN)
         self.write_full(append_new_columns(kept, rows), name)
 
+    def replace_where(self, gone: Column, rows: DataFrame, name: str, months: Sequence[str | None]) -> None:
+        """Replace the stored rows for which ``gone`` holds by ``rows``; both lie in ``months``, and only these are written.
+
+        A month that is left without rows has no files to put in place of its old ones, so then
+        the table is written whole.
+        """
+        self.recover_interrupted(name)
+        schema, staging = self.schema(name), f"{self.root}/_staging/{name}--{uuid.uuid4().hex[:12]}"
+        inside = F.coalesce(_month_filter(months), F.lit(False))
+        kept = self._scan(name, schema).where(inside & ~F.coalesce(gone, F.lit(False)))
+        merged = kept.unionByName(rows.select(*schema.fieldNames()).withColumn(PARTITION_COLUMN, self._spec(name).month_of()))
+        try:
+            by_month(merged).write.partitionBy(PARTITION_COLUMN).parquet(f"{staging}/merged")
+        finally:
+            release_pinned()
+        if set(_partition_values(list_names(self.spark, f"{staging}/merged"))) == set(months):
+            write_text(self.spark, f"{staging}/_ready", schema.json())
+            self._apply_staged(name, staging)
+        else:
+            new = self.spark.read.schema(kept.schema).parquet(f"{staging}/merged")
+            self.write_full(self._scan(name, schema).where(~inside).unionByName(new).select(*schema.fieldNames()), name)
+        remove_own_folder(self.spark, staging)
+
     def _overwrite_partitions(self, name: str, source: str) -> None:
         """Replace the table partitions present in ``source`` with its files (dynamic partition overwrite)."""
         (

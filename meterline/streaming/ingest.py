@@ -13,6 +13,8 @@ silver and replaced by key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +55,19 @@ def trips_of_new_files(spark: SparkSession, landing: str, paths: list[str], spec
     return read_trip_files(spark, whole + [path for name, path in names.items() if name not in named], spec)
 
 
+def process_new_files(spark: SparkSession, landing: str, checkpoint: str, apply: Callable[[list[str]], None]) -> None:
+    """Call ``apply`` with the paths of all files in ``landing`` that ``checkpoint`` doesn't list yet."""
+    files = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+    stream = files.option("pathGlobFilter", "*.parquet").load(landing).select("path")  # contents are not read here
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        paths = sorted(row["path"] for row in batch.collect())
+        if paths:
+            apply(paths)
+
+    stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
 def ingest_trip_stream(
     spark: SparkSession,
     landing: str,
@@ -67,19 +82,5 @@ def ingest_trip_stream(
     and the query stops. Run it again when new files land.
     """
     warehouse = Warehouse(spark, warehouse_root)
-    files = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
-    stream = files.option("pathGlobFilter", "*.parquet").load(landing).select("path")  # contents are not read here
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        paths = sorted(row["path"] for row in batch.collect())
-        if paths:
-            _apply_batch(warehouse, spec, trips_of_new_files(spark, landing, paths, spec), keep_daily)
-
-    query = (
-        stream.writeStream.foreachBatch(each_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    process_new_files(spark, landing, checkpoint, lambda paths: _apply_batch(warehouse, spec, trips_of_new_files(spark, landing, paths, spec), keep_daily))
     return warehouse
