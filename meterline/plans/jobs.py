@@ -429,9 +429,10 @@ def upsert_silver_batch(spark: SparkSession, root: str, period: Period = RUN_PER
 
 
 def run_month(spark: SparkSession, root: str, period: Period = RUN_PERIOD) -> DataFrame:
-    """Run one month on top of silver holding every earlier month; return the check summary."""
+    """Run one month on top of silver and marts holding every earlier month; return the check summary."""
     pipe = _pipeline(spark, root, "run-month")
     pipe.bootstrap(until=period)
+    pipe.refresh_all_marts()
     return pipe.run_month(period)
 
 

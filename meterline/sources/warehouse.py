@@ -75,6 +75,7 @@ TABLES = {
     **{name: TableSpec(name, ("trip_id",), "pickup") for name in ("yellow_live_trips", "yellow_side_trips", "green_live_trips", "green_side_trips")},
     "hourly_demand": TableSpec("hourly_demand", ("service_type", "pickup_hour", "file_month"), "hour"),
     "taxi_zone_lookup": TableSpec("taxi_zone_lookup", ("location_id",), "none"),
+    "silver_month_checks": TableSpec("silver_month_checks", ("service_type", "month_id", "check_name", "column_name"), "month"),
     "silver_checks": TableSpec("silver_checks", ("service_type", "check_name", "column_name"), "none"),
 }
 
@@ -133,6 +134,10 @@ class Warehouse:
             df = df.where(_month_filter(months))
         return df.select(*schema.fieldNames())
 
+    def months(self, name: str) -> list[str | None]:
+        """The months a table has rows of."""
+        return _partition_values(list_names(self.spark, self.path(name)))
+
     # -- writes -------------------------------------------------------------
 
     def write_full(self, df: DataFrame, name: str) -> None:
@@ -165,7 +170,7 @@ class Warehouse:
         keys = list(keys or spec.keys)
         if not self.exists(name):
             self.write_full(batch, name)
-            return _partition_values(list_names(self.spark, self.path(name)))
+            return self.months(name)
         old_schema = self.schema(name)
         old_cols = old_schema.fieldNames()
         added = [f for f in batch.schema.fields if f.name not in old_cols]

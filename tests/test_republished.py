@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterline.model import GREEN, YELLOW, Period
+from meterline.operators import quality
 from meterline.operators.cleaning import silver_history
 from meterline.operators.forecast import known_pickups, zone_demand_forecast
 from meterline.operators.marts import Scope
@@ -47,10 +48,24 @@ def test_republished_month_equals_a_history_with_the_new_files(spark, workdir):
     assert rows(pipe.silver(YELLOW)) == rows(silver_history(table(stays), YELLOW))
     for name, mart in pipe.build_marts(pipe.stored_trips(), Scope.history()).items():
         assert rows(pipe.warehouse.read_table(name)) == rows(mart)
+    checks = quality.check_summary(pipe.silver(YELLOW), "Yellow").union(quality.check_summary(pipe.silver(GREEN), "Green"))
+    assert rows(pipe.warehouse.read_table("silver_checks")) == rows(checks)
     again = {r[0]: tuple(r)[1:] for r in pipe.replace_month(NOVEMBER).collect()}
     assert again["Yellow"] == (6, 6, 0, 0, 44.0, 44.0) and not pipe.outdated_months()
 
 
+def test_checks_read_changed_months_only(spark, workdir, monkeypatch):
+    pipe = Pipeline(spark, golden.write_tables(spark, f"{workdir}/src", golden.yellow_raw(spark).union(golden.yellow_raw(spark, [trip("x", ts(12, 5, 8), ts(12, 5, 9), passengers=0)], "2025-12"))), f"{workdir}/wh")
+    pipe.run_month(NOVEMBER)
+    read = []
+    monkeypatch.setattr(pipe, "silver", lambda spec, months=None, silver=pipe.silver: read.append(months) or silver(spec, months))
+    pipe.load_silver(YELLOW, NOVEMBER.next())
+    summary = pipe.check_silver()
+    assert [set(months) for months in read] == [{"2025-12", None}] * 2
+    expected = quality.check_summary(pipe.silver(YELLOW), "Yellow").union(quality.check_summary(pipe.silver(GREEN), "Green"))
+    assert rows(summary) == rows(expected) and summary.where("NOT passed").count() > 0
+
+
 def test_a_stop_after_silver_still_refreshes_the_marts(spark, workdir, monkeypatch):
     old = golden.yellow_raw(spark, [trip("gone", ts(11, 20, 8), ts(11, 20, 9)), trip("stays", ts(11, 21, 8), ts(11, 21, 9))])
     pipe = Pipeline(spark, golden.write_tables(spark, f"{workdir}/old", old), f"{workdir}/wh")
