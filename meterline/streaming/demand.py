@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.columns import month_label, pickup_day, surrogate_key
 from meterline.model import ServiceSpec
-from meterline.session import new_work_dir
+from meterline.session import stored
 from meterline.sources.warehouse import Warehouse
 from meterline.streaming.ingest import process_new_files, trips_of_new_files
 
@@ -31,22 +31,16 @@ def first_deliveries(raw: DataFrame, spec: ServiceSpec) -> DataFrame:
     return known.groupBy(key.alias("trip_id"), F.col(spec.pickup_col).alias("pickup_datetime")).agg(F.min("file_month").alias("file_month"))
 
 
-def _stored(trips: DataFrame, name: str) -> DataFrame:
-    path = new_work_dir(trips.sparkSession, name)
-    trips.write.parquet(path)
-    return trips.sparkSession.read.schema(trips.schema).parquet(path)
-
-
 def _count_batch(warehouse: Warehouse, spec: ServiceSpec, raw: DataFrame) -> None:
     live, side = f"{spec.key}_live_trips", f"{spec.key}_side_trips"
-    first = _stored(first_deliveries(raw, spec), "deliveries")
+    first = stored(first_deliveries(raw, spec), "deliveries")
     months = [r[0] for r in first.select(month_label("pickup_datetime")).distinct().collect()]
     for table in (live, side):
         if warehouse.exists(table):
             seen = warehouse.read_table(table, months).select("trip_id", F.col("file_month").alias("_seen"))
             # The same month again is a repeated batch or another part of the month: count it anew.
             first = first.join(seen, "trip_id", "left").where(F.coalesce(F.col("_seen") == F.col("file_month"), F.lit(True))).drop("_seen")
-    first = _stored(first, "first-deliveries")  # the tables it was read from change below
+    first = stored(first, "first-deliveries")  # the tables it was read from change below
     hour = pickup_day("pickup_datetime") + F.make_dt_interval(F.lit(0), F.hour("pickup_datetime"))
     counts = first.groupBy(F.lit(spec.label).alias("service_type"), hour.alias("pickup_hour"), "file_month").agg(F.count(F.lit(1)).alias("trips"))
     warehouse.replace_by_key(counts, HOURLY)

@@ -38,7 +38,7 @@ def _apply_batch(warehouse: Warehouse, spec: ServiceSpec, batch: DataFrame, keep
         days = admitted_rows(batch, spec).where(F.col(spec.pickup_col).isNotNull())
         days = days.select(pickup_day(spec.pickup_col).alias("pickup_day")).distinct()
         months = [r[0] for r in days.select(F.substring(F.col("pickup_day").cast("string"), 1, 7)).distinct().collect()]
-    warehouse.replace_by_key(silver_history(batch, spec), table)
+    warehouse.replace_by_key(silver_history(batch, spec), table, gathered=True)
     if not keep_daily or not months:
         return
     trips = marts.tag_service(warehouse.read_table(table, months), spec.label)

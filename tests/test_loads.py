@@ -75,6 +75,19 @@ def test_mart_batch_keeps_absent_keys(spark, workdir):
     assert got == {("Yellow", 3): 13, ("Yellow", 4): 1, ("Yellow", 5): 11, ("Green", 3): 11}
 
 
+def test_batch_without_a_stored_column_keeps_types_and_other_rows(spark, workdir):
+    wh = Warehouse(spark, f"{workdir}/wh")
+    silver = silver_batch(golden.yellow_raw(spark), YELLOW, P)
+    wh.write_full(silver, "yellow_silver")
+    batch = silver.where(F.col("pickup_location_id") == 33).drop("extra").withColumn("imputed_passenger_count", F.lit(3))
+    wh.replace_by_key(batch, "yellow_silver")
+    table = wh.read_table("yellow_silver")
+    assert table.dtypes == silver.dtypes and table.count() == 6
+    assert {(r.extra, r.imputed_passenger_count) for r in table.where("pickup_location_id = 33").collect()} == {(None, 3.0)}
+    # Stored rows that stay are written beside the batch, which is not written again.
+    assert _rows(table.where("pickup_location_id <> 33")) == _rows(silver.where("pickup_location_id <> 33"))
+
+
 def test_late_trip_lands_outside_the_run_month(spark, workdir):
     pipe = _pipeline(spark, workdir)
     pipe.run_month(P)
