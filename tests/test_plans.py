@@ -3,11 +3,12 @@
 import os
 
 from meterline.model import YELLOW, Period
-from meterline.operators import marts
-from meterline.operators.cleaning import silver_batch
+from meterline.operators import marts, quality
+from meterline.operators.cleaning import silver_batch, silver_history
 from meterline.operators.marts import Scope
 from meterline.plans import jobs
 from meterline.plans.data import TripData
+from tests import golden
 
 
 def _plan(df) -> str:
@@ -34,6 +35,18 @@ def test_monthly_scan_pushes_filters_and_prunes_columns(spark, data_dir):
         assert python_node not in plan
 
 
+def test_history_moves_whole_trips_once_and_without_their_ids(spark):
+    plan = _plan(silver_history(golden.yellow_raw(spark), YELLOW))
+    moved = [node for node in plan.split("\n\n") if ") Exchange" in node and "total_amount" in node]
+    assert len(moved) == 1 and "rangepartitioning(pickup_datetime" in moved[0] and "trip_id" not in moved[0]
+
+
+def test_check_summary_sends_no_rows_from_python(spark, workdir):
+    quality.month_checks(silver_history(golden.yellow_raw(spark), YELLOW), "Yellow").write.parquet(f"{workdir}/checks")
+    summary = quality.sum_checks(spark.read.parquet(f"{workdir}/checks"), ["Yellow"])
+    assert "ExistingRDD" not in _plan(summary) and summary.count() == 6
+
+
 def test_period_marts_push_the_pickup_range(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     plan = _plan(marts.monthly_revenue(TripData(spark, root).trips(), Scope.incremental(jobs.RUN_PERIOD)))
