@@ -149,9 +149,13 @@ def dropped_rows(raw: DataFrame, spec: ServiceSpec) -> DataFrame:
 
 
 def late_trips(raw: DataFrame, spec: ServiceSpec) -> DataFrame:
-    """Trips a batch delivers for another pickup month (NULL pickups as their own month), with revenue."""
-    kept = first_per_batch(raw, spec).withColumn("pickup_month", month_label("pickup_datetime"))
-    late = kept.where(~F.col("pickup_month").eqNullSafe(F.col(BATCH_KEY)))
+    """Trips a batch delivers for another pickup month (NULL pickups as their own month), with revenue.
+
+    A trip's pickup is part of its key, so all its rows are late or none is, and only late ones
+    are searched for repeats.
+    """
+    late = first_per_batch(raw.where(~month_label(spec.pickup_col).eqNullSafe(F.col(BATCH_KEY))), spec)
+    late = late.withColumn("pickup_month", month_label("pickup_datetime"))
     return late.groupBy(BATCH_KEY, "pickup_month").agg(
         F.count(F.lit(1)).alias("late_trips"),
         (F.sum(cents("total_amount")) / F.lit(100.0)).alias("late_revenue"),

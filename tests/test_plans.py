@@ -1,9 +1,10 @@
 """Physical plans: filters reach the scan, small sides are broadcast, no Python runs per row."""
 
 import os
+import re
 
 from meterline.model import YELLOW, Period
-from meterline.operators import marts, quality
+from meterline.operators import diagnostics, marts, quality
 from meterline.operators.cleaning import silver_batch, silver_history
 from meterline.operators.marts import Scope
 from meterline.plans import jobs
@@ -41,6 +42,11 @@ def test_history_moves_whole_trips_once_and_without_their_ids(spark):
     assert len(moved) == 1 and "rangepartitioning(pickup_datetime" in moved[0] and "trip_id" not in moved[0]
 
 
+def test_only_late_trips_are_searched_for_repeats(spark):
+    plan = _plan(diagnostics.late_trips(golden.yellow_raw(spark), YELLOW))
+    assert plan.index("<=>") < re.search(r"\(\d+\) WindowGroupLimit", plan).start()
+
+
 def test_check_summary_sends_no_rows_from_python(spark, workdir):
     quality.month_checks(silver_history(golden.yellow_raw(spark), YELLOW), "Yellow").write.parquet(f"{workdir}/checks")
     summary = quality.sum_checks(spark.read.parquet(f"{workdir}/checks"), ["Yellow"])
