@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from meterline.model import YELLOW, Period
-from meterline.operators.cleaning import silver_history
+from meterline.operators.cleaning import silver_batch, silver_batches, silver_history
 from meterline.operators.marts import MARTS, Scope
 from meterline.plans import jobs
 from meterline.plans.pipeline import Pipeline
@@ -47,6 +47,21 @@ def test_late_trips_reach_their_months_once(spark, workdir):
     assert pipe.restate_marts().count() == 0 and set(MARTS) <= set(os.listdir(f"{workdir}/wh"))
 
 
+def test_files_cleaned_together_equal_files_cleaned_alone(spark, workdir):
+    sent_again = [("y3 again", *golden.YELLOW_ROWS[2][1:9], 1.0, 53.0), ("y6", *golden.YELLOW_ROWS[5][1:])]
+    both = golden.yellow_raw(spark).unionByName(golden.yellow_raw(spark, [*LATE, *sent_again], "2025-12")).unionByName(golden.yellow_raw(spark, sent_again, "2025-10"))
+    months = ["2025-10", "2025-11", "2025-12"]
+    batches = silver_batches(both, YELLOW)
+    for month in months:
+        assert rows(batches.where(F.col("file_month") == month).drop("file_month")) == rows(silver_batch(both, YELLOW, Period.parse(month)))
+    pipe = Pipeline(spark, golden.write_tables(spark, f"{workdir}/src", both), f"{workdir}/wh")
+    with pipe.clean_batches(months[:2]):
+        both.limit(0).write.mode("overwrite").parquet(f"{workdir}/src/yellow_tripdata.parquet")  # it is not read again
+        for month in months[:2]:
+            pipe.load_silver(YELLOW, Period.parse(month))
+    assert rows(pipe.silver(YELLOW)) == rows(silver_history(both.where("file_month < '2025-12'"), YELLOW))
+
+
 def test_published_month_in_two_files_equals_one(spark, workdir):
     november, december = golden.yellow_raw(spark), golden.yellow_raw(spark, LATE, "2025-12")
     expected = rows(silver_history(november.unionByName(december), YELLOW))
