@@ -4,7 +4,7 @@ import os
 import re
 
 from meterline.model import YELLOW, Period
-from meterline.operators import diagnostics, marts, quality
+from meterline.operators import cleaning, diagnostics, marts, quality
 from meterline.operators.cleaning import silver_batch, silver_history
 from meterline.operators.marts import Scope
 from meterline.plans import jobs
@@ -42,6 +42,12 @@ def test_history_moves_whole_trips_once_and_without_their_ids(spark):
     assert len(moved) == 1 and "rangepartitioning(pickup_datetime" in moved[0] and "trip_id" not in moved[0]
 
 
+def test_more_trips_are_split_among_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "TASK_TRIPS", 2)
+    plan = _plan(silver_history(golden.yellow_raw(spark, golden.YELLOW_ROWS * 100), YELLOW))  # 700 rows are admitted
+    assert re.search(r"rangepartitioning\(pickup_datetime.*, 350\)", plan)
+
+
 def test_only_late_trips_are_searched_for_repeats(spark):
     plan = _plan(diagnostics.late_trips(golden.yellow_raw(spark), YELLOW))
     assert plan.index("<=>") < re.search(r"\(\d+\) WindowGroupLimit", plan).start()
