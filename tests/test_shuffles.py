@@ -5,8 +5,14 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 from statistics import median
 
+from pyspark.sql import functions as F
+
+from meterline.functions.columns import surrogate_key
+from meterline.model import YELLOW
 from meterline.operators.medians import route_median_distance
 from meterline.operators.quality import check_unique
+from meterline.streaming.demand import first_deliveries
+from tests.golden import ts
 
 
 def plan(df):
@@ -33,3 +39,18 @@ def test_repeated_ids_are_found_without_moving_single_ones(spark):
     assert "BroadcastHashJoin" in plan(found)
     assert {(r[0], r[1]): r[2] for r in found.collect()} == {k: n for k, n in Counter(rows).items() if n > 1 and k[0]}
     assert {r[0]: r[1] for r in check_unique(table).collect()} == {"x": 2, "y": 3, "z": 2}
+
+
+def test_first_deliveries_move_rows_without_ids(spark):
+    rng = random.Random(5)
+    rows = [(rng.choice([1, 2, None]), rng.choice([ts(5, 1, 8), ts(5, 2, 8), None]), rng.choice([ts(5, 2, 9), None]), rng.choice([1, None]), 2, rng.choice(["2025-05", "2025-06", "2025-07"])) for _ in range(60)]
+    names = ["VendorID", YELLOW.pickup_col, YELLOW.dropoff_col, "PULocationID", "DOLocationID"]
+    table = spark.createDataFrame(rows, f"VendorID int, {names[1]} timestamp_ntz, {names[2]} timestamp_ntz, PULocationID int, DOLocationID int, file_month string")
+    first = first_deliveries(table, YELLOW)
+    moved = plan(first)
+    assert moved.count("Exchange ") == 1 and "md5" not in moved[moved.index("Exchange "):]
+    ids = table.select(surrogate_key(*names), F.col(names[1]), "file_month").where(F.col("VendorID").isNotNull() & F.col(names[1]).isNotNull()).collect()
+    expected = {}
+    for trip, pickup, month in ids:
+        expected[trip, pickup] = min(month, expected.get((trip, pickup), month))
+    assert Counter(tuple(r) for r in first.collect()) == Counter((*k, v) for k, v in expected.items())
