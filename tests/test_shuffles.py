@@ -8,9 +8,11 @@ from statistics import median
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import surrogate_key
-from meterline.model import YELLOW
+from meterline.model import SERVICES, YELLOW
 from meterline.operators.medians import route_median_distance
 from meterline.operators.quality import check_unique
+from meterline.plans.pipeline import Pipeline
+from meterline.session import checkpoint_root, list_names
 from meterline.streaming.demand import first_deliveries
 from tests.golden import ts
 
@@ -54,3 +56,14 @@ def test_first_deliveries_move_rows_without_ids(spark):
     for trip, pickup, month in ids:
         expected[trip, pickup] = min(month, expected.get((trip, pickup), month))
     assert Counter(tuple(r) for r in first.collect()) == Counter((*k, v) for k, v in expected.items())
+
+
+def test_first_load_stores_silver_once(spark, workdir):
+    for spec in SERVICES:
+        row = {"VendorID": 1, spec.pickup_col: ts(5, 1, 8), spec.dropoff_col: ts(5, 1, 9), "file_month": "2025-05"}
+        spark.createDataFrame([tuple(row.get(f.name) for f in spec.raw_schema)], spec.raw_schema).write.parquet(f"{workdir}/{spec.table}.parquet")
+    copies = lambda: sorted(n for n in list_names(spark, checkpoint_root(spark)) if "_silver-" in n)
+    before, pipe = copies(), Pipeline(spark, workdir, f"{workdir}/warehouse")
+    pipe.bootstrap()
+    assert copies() == before
+    assert [pipe.silver(spec).count() for spec in SERVICES] == [1, 1]
